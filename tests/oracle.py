@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -34,6 +35,8 @@ def _norm(v):
         v = v.replace(tzinfo=None)
     if hasattr(v, "tolist"):
         return v.tolist()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
