@@ -26,3 +26,34 @@ def sessionize(events: pd.DataFrame, repeat_last: bool = True) -> list[tuple]:
                     out.append((int(client), open_stroke[0], i, ms, x, y))
                 open_stroke = None
     return sorted(out)
+
+
+def _reject_constant(name):
+    raise ValueError(f"not JSON: {name}")
+
+
+def message_verdict(payload):
+    """(reason, parts) for one payload by the message rules; parts in time order."""
+    import json
+
+    if payload is None:
+        return "missing", None
+    try:
+        obj = json.loads(payload, parse_constant=_reject_constant)
+    except ValueError:
+        return "malformed", None
+    if not isinstance(obj, dict) or not isinstance(obj.get("parts"), list):
+        return "no_parts", None
+    parts = []
+    for p in obj["parts"]:
+        if not isinstance(p, dict):
+            return "bad_part", None
+        vals = []
+        for key, bits in (("ms", 64), ("x", 32), ("y", 32)):
+            v = p.get(key)
+            if type(v) is not int or not -(2 ** (bits - 1)) <= v < 2 ** (bits - 1):
+                return "bad_part", None
+            vals.append(v)
+        parts.append(tuple(vals))
+    order = sorted(range(len(parts)), key=lambda i: (parts[i][0], i))
+    return None, [parts[i] for i in order]
