@@ -10,8 +10,9 @@ jobs that also use the time check the time field as well
 (:mod:`strokeflow.functions.log_lines`).
 
 The functions named after a job (``log_point_count`` and so on) read the
-``log_lines`` table from a folder of tables; the ``*_of`` functions take the
-lines as a DataFrame.
+``log_lines`` table from a folder of tables. The ``*_of`` operator examples
+take the output of :func:`parse_once`, so several of them can share one parse;
+the duration report and the quarantine take the raw lines.
 """
 
 from __future__ import annotations
@@ -20,84 +21,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strokeflow.functions.arith import floor_div, trunc_div
-from strokeflow.functions.log_lines import distinct_lines, invalid_log_lines, parse_log_lines
-from strokeflow.functions.time import MS_PER_HOUR, hour_bucket
+from strokeflow.functions.log_lines import distinct_lines, invalid_log_lines, parse_log_lines, with_log_fields
+from strokeflow.functions.time import event_time, hour_bucket, utc_day
 from strokeflow.operators.aggregates import fold_left_sum, map_plus_map, map_reduce_map
 from strokeflow.operators.ordered import running_totals
-from strokeflow.operators.rows import discard, filter_rows, map_append, map_to, neighbourhood, project
+from strokeflow.operators.rows import discard, filter_rows, map_to, neighbourhood, project
 from strokeflow.sources.tables import read_table
 
 
-def _points(lines: DataFrame, check_ms: bool, keep: list[str]) -> DataFrame:
-    """Valid lines parsed to points, one row per distinct line.
+def parse_once(lines: DataFrame) -> DataFrame:
+    """One row per distinct line with its candidate fields and two flags:
+    ``point_ok`` (four fields, valid x and y) and ``time_ok`` (also a valid ms).
 
-    Parsing comes first so that only the needed narrow columns take part in
-    the de-duplicating shuffle on ``(path, byte_offset)``.
+    Every job below reads this table, so a run of several jobs can parse and
+    de-duplicate the log once. Columns a job does not use are pruned before the
+    de-duplicating shuffle on ``(path, byte_offset)``.
     """
-    parsed = parse_log_lines(lines, check_ms=check_ms)
-    cols = list(dict.fromkeys(["path", "byte_offset", *keep]))
-    return distinct_lines(parsed.select(*cols))
+    parsed = with_log_fields(lines)
+    point_ok = (F.col("_n") == 4) & F.col("x").isNotNull() & F.col("y").isNotNull()
+    flagged = parsed.withColumns({"point_ok": point_ok, "time_ok": point_ok & F.col("ms").isNotNull()}).drop("_n")
+    return distinct_lines(flagged)
+
+
+def _points(parsed: DataFrame, check_ms: bool) -> DataFrame:
+    return parsed.where(F.col("time_ok") if check_ms else F.col("point_ok"))
 
 
 # --- The eleven operator examples -------------------------------------------------
 
 
-def map_points_of(lines: DataFrame) -> DataFrame:
+def map_points_of(parsed: DataFrame) -> DataFrame:
     """Each valid line with its parsed point appended: path, byte_offset, line, x, y."""
-    pts = _points(lines, False, ["line", "x", "y"])
-    return map_append(pts.select("path", "byte_offset", "line", "x", "y"), {})
+    return _points(parsed, False).select("path", "byte_offset", "line", "x", "y")
 
 
-def map_to_points_of(lines: DataFrame) -> DataFrame:
+def map_to_points_of(parsed: DataFrame) -> DataFrame:
     """Each valid line replaced by its parsed point (a multiset of x, y)."""
-    pts = _points(lines, False, ["x", "y"])
-    return map_to(pts, {"x": F.col("x"), "y": F.col("y")})
+    return map_to(_points(parsed, False), {"x": F.col("x"), "y": F.col("y")})
 
 
-def flat_map_neighbourhood_of(lines: DataFrame, radius: int = 5) -> DataFrame:
+def flat_map_neighbourhood_of(parsed: DataFrame, radius: int = 5) -> DataFrame:
     """Each valid line expanded to its (2r+1)^2 neighbourhood, keeping path, offset and line."""
-    pts = _points(lines, False, ["line", "x", "y"]).select("path", "byte_offset", "line", "x", "y")
-    return neighbourhood(pts, radius)
+    return neighbourhood(_points(parsed, False).select("path", "byte_offset", "line", "x", "y"), radius)
 
 
-def flat_map_to_neighbourhood_of(lines: DataFrame, radius: int = 5) -> DataFrame:
+def flat_map_to_neighbourhood_of(parsed: DataFrame, radius: int = 5) -> DataFrame:
     """Only the generated neighbourhood points: (2r+1)^2 rows of x, y per valid line."""
-    pts = _points(lines, False, ["x", "y"]).select("x", "y")
-    return neighbourhood(pts, radius, keep=False)
+    return neighbourhood(_points(parsed, False).select("x", "y"), radius, keep=False)
 
 
-def project_points_of(lines: DataFrame) -> DataFrame:
+def project_points_of(parsed: DataFrame) -> DataFrame:
     """The parsed point appended to each line, then only the point kept."""
-    pts = _points(lines, False, ["line", "x", "y"])
-    return project(pts, ["x", "y"])
+    return project(map_points_of(parsed), ["x", "y"])
 
 
-def discard_line_of(lines: DataFrame) -> DataFrame:
+def discard_line_of(parsed: DataFrame) -> DataFrame:
     """The parsed point appended to each line, then only the line text dropped."""
-    pts = _points(lines, False, ["line", "x", "y"]).select("path", "byte_offset", "line", "x", "y")
-    return discard(pts, ["line"])
+    return discard(map_points_of(parsed), ["line"])
 
 
-def filter_even_points_of(lines: DataFrame) -> DataFrame:
+def filter_even_points_of(parsed: DataFrame) -> DataFrame:
     """Parsed points whose x and y are both even (true parity for negatives)."""
-    pts = map_to_points_of(lines)
-    return filter_rows(pts, (F.col("x") % 2 == 0) & (F.col("y") % 2 == 0))
+    return filter_rows(map_to_points_of(parsed), (F.col("x") % 2 == 0) & (F.col("y") % 2 == 0))
 
 
-def fold_y_sum_by_x_of(lines: DataFrame) -> DataFrame:
+def fold_y_sum_by_x_of(parsed: DataFrame) -> DataFrame:
     """Per x column, the 64-bit sum of y over its valid lines."""
-    return fold_left_sum(map_to_points_of(lines), ["x"], "y", "y_sum")
+    return fold_left_sum(map_to_points_of(parsed), ["x"], "y", "y_sum")
 
 
-def _hour_points(lines: DataFrame) -> DataFrame:
-    pts = _points(lines, True, ["ms", "x", "y"])
-    return pts.withColumn("hour", hour_bucket("ms"))
+def _hour_points(parsed: DataFrame) -> DataFrame:
+    return _points(parsed, True).select("path", "byte_offset", "ms", "x", "y", hour_bucket("ms").alias("hour"))
 
 
-def hourly_centroid_of(lines: DataFrame) -> DataFrame:
+def hourly_centroid_of(parsed: DataFrame) -> DataFrame:
     """Mean x and y per UTC clock hour, by prepare, merge and finish steps."""
     return map_reduce_map(
-        _hour_points(lines),
+        _hour_points(parsed),
         ["hour"],
         prepare={"x_sum": F.col("x").cast("bigint"), "y_sum": F.col("y").cast("bigint"), "count": F.lit(1).cast("bigint")},
         merge={"x_sum": F.sum, "y_sum": F.sum, "count": F.sum},
@@ -105,17 +105,17 @@ def hourly_centroid_of(lines: DataFrame) -> DataFrame:
     )
 
 
-def hourly_centroid_monoid_of(lines: DataFrame) -> DataFrame:
+def hourly_centroid_monoid_of(parsed: DataFrame) -> DataFrame:
     """The hourly centroid with the merge derived from the state's field-wise sum."""
     return map_plus_map(
-        _hour_points(lines),
+        _hour_points(parsed),
         ["hour"],
         prepare={"x_sum": F.col("x").cast("bigint"), "y_sum": F.col("y").cast("bigint"), "count": F.lit(1).cast("bigint")},
         finish={"x_avg": F.col("x_sum") / F.col("count"), "y_avg": F.col("y_sum") / F.col("count")},
     )
 
 
-def running_centroid_of(lines: DataFrame, bucket_ms: int = 1000) -> DataFrame:
+def running_centroid_of(parsed: DataFrame, bucket_ms: int = 1000) -> DataFrame:
     """Running centroid per UTC hour: a seed row per hour, then one row per line.
 
     Lines are ordered by ms, then path, then byte offset. The k-th row holds
@@ -124,7 +124,7 @@ def running_centroid_of(lines: DataFrame, bucket_ms: int = 1000) -> DataFrame:
     The scan runs per ``bucket_ms`` slice of the hour, so a busy hour is
     spread over many tasks.
     """
-    pts = _points(lines, True, ["ms", "x", "y"]).withColumn("hour", hour_bucket("ms"))
+    pts = _hour_points(parsed)
     scanned = running_totals(
         pts,
         group=["hour"],
@@ -152,14 +152,14 @@ def running_centroid_of(lines: DataFrame, bucket_ms: int = 1000) -> DataFrame:
 # --- Point counts and the duration report ----------------------------------------
 
 
-def point_count_of(lines: DataFrame) -> DataFrame:
+def point_count_of(parsed: DataFrame) -> DataFrame:
     """Valid lines per pixel: x, y, total."""
-    return map_to_points_of(lines).groupBy("x", "y").agg(F.count(F.lit(1)).alias("total"))
+    return map_to_points_of(parsed).groupBy("x", "y").agg(F.count(F.lit(1)).alias("total"))
 
 
-def point_count_keyed_of(lines: DataFrame) -> DataFrame:
+def point_count_keyed_of(parsed: DataFrame) -> DataFrame:
     """Pixel counts under the text key ``x:y`` (plain decimals), with total."""
-    counts = point_count_of(lines)
+    counts = point_count_of(parsed)
     return counts.select(F.concat_ws(":", F.col("x").cast("string"), F.col("y").cast("string")).alias("key"), "total")
 
 
@@ -206,55 +206,55 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return map_points_of(_lines(spark, tables_dir))
+    return map_points_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_map_to_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return map_to_points_of(_lines(spark, tables_dir))
+    return map_to_points_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_flat_map_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flat_map_neighbourhood_of(_lines(spark, tables_dir))
+    return flat_map_neighbourhood_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_flat_map_to_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flat_map_to_neighbourhood_of(_lines(spark, tables_dir))
+    return flat_map_to_neighbourhood_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_project_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return project_points_of(_lines(spark, tables_dir))
+    return project_points_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_discard_line(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return discard_line_of(_lines(spark, tables_dir))
+    return discard_line_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_filter_even_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filter_even_points_of(_lines(spark, tables_dir))
+    return filter_even_points_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_fold_y_sum_by_x(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold_y_sum_by_x_of(_lines(spark, tables_dir))
+    return fold_y_sum_by_x_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_hourly_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_centroid_of(_lines(spark, tables_dir))
+    return hourly_centroid_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_hourly_centroid_monoid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_centroid_monoid_of(_lines(spark, tables_dir))
+    return hourly_centroid_monoid_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_running_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return running_centroid_of(_lines(spark, tables_dir))
+    return running_centroid_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_point_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return point_count_of(_lines(spark, tables_dir))
+    return point_count_of(parse_once(_lines(spark, tables_dir)))
 
 
 def log_point_count_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return point_count_keyed_of(_lines(spark, tables_dir))
+    return point_count_keyed_of(parse_once(_lines(spark, tables_dir)))
 
 
 def drawing_time_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,3 +319,49 @@ SELECT path, byte_offset, line,
             WHEN x IS NULL THEN 'bad_x' ELSE 'bad_y' END AS reason
 FROM p WHERE n <> 4 OR ms IS NULL OR x IS NULL OR y IS NULL
 """
+
+
+# --- Curating the log into a typed point table -----------------------------------
+
+
+def curated_points_of(lines: DataFrame) -> DataFrame:
+    """One typed row per valid line: path, byte_offset, drawing_id, ms, time, day, x, y."""
+    valid = _points(parse_once(lines), True)
+    return valid.select(
+        "path",
+        "byte_offset",
+        "drawing_id",
+        "ms",
+        event_time("ms").alias("time"),
+        utc_day("ms").alias("day"),
+        "x",
+        "y",
+    )
+
+
+def curate_point_log_to(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Writes the typed point table partitioned by UTC day, and invalid lines
+    with their reason to a quarantine table.
+
+    Days present in the input are replaced as a whole (dynamic partition
+    overwrite), so rerunning on the same input leaves the same table.
+    """
+    (
+        curated_points_of(lines)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(table_path)
+    )
+    quarantined_lines_of(lines, check_ms=True).write.mode("overwrite").parquet(quarantine_path)
+
+
+def curate_point_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curated_points_of(_lines(spark, tables_dir))
+
+
+CURATE_POINT_LOG_SQL = _SQL_FIELDS + """
+SELECT path, byte_offset, drawing_id, ms, make_timestamp(ms * 1000) AS time,
+       CAST(make_timestamp((ms - ((ms % 86400000) + 86400000) % 86400000) * 1000) AS DATE) AS day, x, y
+FROM p WHERE n = 4 AND ms IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+"""
