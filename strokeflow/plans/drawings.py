@@ -136,20 +136,26 @@ def point_lines_of(points: DataFrame) -> DataFrame:
 
 
 def ingest_messages_to(
-    messages: DataFrame, log_folder: str, manifest_path: str, quarantine_path: str, run_id: str
+    messages: DataFrame,
+    log_folder: str,
+    manifest_path: str,
+    quarantine_path: str,
+    run_id: str,
+    points_path: str | None = None,
 ) -> None:
     """Decodes messages and appends new drawings to the point log.
 
     Message keys already in the manifest are skipped, so re-ingesting stored
     messages adds nothing. Each run writes under its own ``run_id`` folder with
     overwrite, so retrying a failed run with the same id replaces its partial
-    output instead of duplicating it. Rejected messages go to the quarantine.
+    output instead of duplicating it. Rejected messages go to the quarantine;
+    with ``points_path`` the decoded point rows are also kept as Parquet.
     """
     spark = messages.sparkSession
     points = ingested_points_of(messages)
     bad = rejected_messages_of(messages)
     try:
-        seen = spark.read.parquet(manifest_path).where(F.col("run_id") != run_id).select("message_key")
+        seen = spark.read.parquet(manifest_path).where(F.col("run_id").cast("string") != run_id).select("message_key")
         points = points.join(seen, "message_key", "left_anti")
         bad = bad.join(seen, "message_key", "left_anti")
     except Exception as err:
@@ -161,8 +167,10 @@ def ingest_messages_to(
     keys = points.select("message_key", "drawing_id").distinct().unionByName(
         bad.select("message_key", F.lit(None).cast("string").alias("drawing_id"))
     )
-    keys.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").parquet(f"{manifest_path}/run_id={run_id}")
+    keys.write.mode("overwrite").parquet(f"{manifest_path}/run_id={run_id}")
     bad.write.mode("overwrite").parquet(f"{quarantine_path}/run_id={run_id}")
+    if points_path:
+        points.write.mode("overwrite").parquet(f"{points_path}/run_id={run_id}")
 
 
 # --- Named jobs over a folder of tables ------------------------------------------

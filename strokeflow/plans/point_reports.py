@@ -357,3 +357,7 @@ SELECT CAST(make_timestamp((ms - ((ms % 86400000) + 86400000) % 86400000) * 1000
        count(DISTINCT (x, y)) AS n_pixels
 FROM stroke_points GROUP BY 1
 """
+
+HOURLY_CENTROID_SQL = f"""
+SELECT {_HOUR} AS hour, avg(x) AS x_avg, avg(y) AS y_avg FROM stroke_points GROUP BY 1
+"""
