@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strokeflow.session import fresh_folder
 from strokeflow.sources.tables import table_path
+from strokeflow.streaming import expiry
 from strokeflow.streaming import jobs as J
 
 
@@ -63,3 +64,11 @@ def stream_sessionize_strokes(spark: SparkSession, tables_dir: str) -> DataFrame
     root = fresh_folder(spark, "stream-sessionize")
     J.start_sessionize(_stream(spark, tables_dir, "pointer_events", J.POINTER_EVENT_SCHEMA), root).awaitTermination()
     return J.strokes_table(spark, root)
+
+
+def stream_expire_open_strokes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strokes closed because their client went idle for 30 minutes of event time."""
+    root = fresh_folder(spark, "stream-expire-open-strokes")
+    stream = _stream(spark, tables_dir, "pointer_events", J.POINTER_EVENT_SCHEMA)
+    expiry.start_expire_open_strokes(stream, root).awaitTermination()
+    return expiry.expired_strokes_table(spark, root)

@@ -109,3 +109,16 @@ def test_table_level_stream_queries(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     _same(Q.stream_point_count(spark, tables), L.log_point_count(spark, tables))
     _same(Q.stream_sessionize_strokes(spark, tables), S.sessionize_strokes(spark, tables))
+
+
+def test_expire_open_strokes_matches_batch_twin(spark, data_dir):
+    from strokeflow.streaming import expiry
+
+    tables = os.path.join(data_dir, "odd")
+    events = spark.read.parquet(os.path.join(tables, "pointer_events.parquet"))
+    got = Q.stream_expire_open_strokes(spark, tables)
+    now_ms = events.agg(F.max(F.unix_millis("received_at"))).first()[0]
+    # One batch: the watermark trails the newest event by the 10-minute delay.
+    want = expiry.trailing_open_strokes_of(events, 30 * 60 * 1000 + 10 * 60 * 1000, now_ms)
+    assert want.count() > 0
+    _same(got, want)
