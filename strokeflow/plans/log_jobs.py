@@ -132,21 +132,22 @@ def running_centroid_of(parsed: DataFrame, bucket_ms: int = 1000) -> DataFrame:
         sums=["x", "y"],
         bucket=floor_div("ms", bucket_ms),
     )
-    rows = scanned.select(
-        "hour",
+    point = F.struct(
         F.col("n").cast("bigint").alias("n"),
         trunc_div("sum_x", "n").cast("int").alias("x"),
         trunc_div("sum_y", "n").cast("int").alias("y"),
         F.col("hour").alias("time"),
     )
-    seeds = pts.select("hour").distinct().select(
-        "hour",
+    seed = F.struct(
         F.lit(0).cast("bigint").alias("n"),
         F.lit(0).alias("x"),
         F.lit(0).alias("y"),
         F.timestamp_millis(F.lit(0)).alias("time"),
     )
-    return rows.unionByName(seeds)
+    # The first row of each hour also yields the hour's seed row, so the seed
+    # rows need no second pass over the input.
+    both = F.when(F.col("n") == 1, F.array(seed, point)).otherwise(F.array(point))
+    return scanned.select("hour", F.explode(both).alias("r")).select("hour", "r.n", "r.x", "r.y", "r.time")
 
 
 # --- Point counts and the duration report ----------------------------------------
