@@ -366,3 +366,15 @@ SELECT path, byte_offset, drawing_id, ms, make_timestamp(ms * 1000) AS time,
        CAST(make_timestamp((ms - ((ms % 86400000) + 86400000) % 86400000) * 1000) AS DATE) AS day, x, y
 FROM p WHERE n = 4 AND ms IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
 """
+
+LOG_RUNNING_CENTROID_SQL = _SQL_FIELDS + """
+, v AS (SELECT path, byte_offset, ms, x, y,
+               make_timestamp((ms - ((ms % 3600000) + 3600000) % 3600000) * 1000) AS hour
+        FROM p WHERE n = 4 AND ms IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL),
+r AS (SELECT hour, row_number() OVER w AS n, sum(x) OVER w AS sx, sum(y) OVER w AS sy FROM v
+      WINDOW w AS (PARTITION BY hour ORDER BY ms, path, byte_offset
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT hour, n, CAST(sx // n AS INTEGER) AS x, CAST(sy // n AS INTEGER) AS y, hour AS time FROM r
+UNION ALL
+SELECT DISTINCT hour, 0, 0, 0, TIMESTAMP '1970-01-01 00:00:00' FROM v
+"""

@@ -23,6 +23,7 @@ CASES = {
     "log_hourly_centroid": (L.log_hourly_centroid, L.LOG_HOURLY_CENTROID_SQL),
     "log_hourly_centroid_monoid": (L.log_hourly_centroid_monoid, L.LOG_HOURLY_CENTROID_SQL),
     "quarantine_bad_log_lines": (L.quarantine_bad_log_lines, L.QUARANTINE_BAD_LOG_LINES_SQL),
+    "log_running_centroid": (L.log_running_centroid, L.LOG_RUNNING_CENTROID_SQL),
     "group_sum_y_by_x": (R.group_sum_y_by_x, R.GROUP_SUM_Y_BY_X_SQL),
     "group_size_by_x": (R.group_size_by_x, R.GROUP_SIZE_BY_X_SQL),
     "group_average_y_by_x": (R.group_average_y_by_x, R.GROUP_AVERAGE_Y_BY_X_SQL),
