@@ -12,9 +12,13 @@ a lost executor recompute only the current round.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strokeflow.functions.arith import floor_div
+from strokeflow.functions.geometry import INT_MAX, INT_MIN, pixel_key
 from strokeflow.session import ensure_checkpointing
 
 
@@ -54,7 +58,12 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
     ).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        diff = (
+            nxt.withColumn("_new", F.lit(True))
+            .join(current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+        )
+        changed = diff.limit(1).count()
         current = nxt
         if changed == 0:
             break
@@ -64,3 +73,70 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
     return nodes.join(best, nodes["id"] == best["a"], "left").select(
         "id", F.coalesce(F.least("label", "id"), F.col("id")).alias("label")
     )
+
+
+# --- Pixel grids -----------------------------------------------------------------
+
+_NO_LABEL = np.iinfo(np.int64).max
+
+# The eight neighbour offsets of a pixel.
+_EIGHT = [(-1, -1), (-1, 0), (-1, 1), (0, -1), (0, 1), (1, -1), (1, 0), (1, 1)]
+
+
+def _label_tile(pixels: pd.DataFrame) -> pd.DataFrame:
+    """Connected components inside one tile, by min-label propagation on a
+    dense boolean grid; the label is the smallest pixel id of the component."""
+    lx = (pixels["x"].to_numpy(dtype="int64") - int(pixels["x"].min())) + 1
+    ly = (pixels["y"].to_numpy(dtype="int64") - int(pixels["y"].min())) + 1
+    ids = pixels["id"].to_numpy(dtype="int64")
+    shape = (int(lx.max()) + 2, int(ly.max()) + 2)
+    present = np.zeros(shape, dtype=bool)
+    present[lx, ly] = True
+    grid = np.full(shape, _NO_LABEL, dtype="int64")
+    grid[lx, ly] = ids
+    inner = (slice(1, -1), slice(1, -1))
+    while True:
+        best = grid[inner].copy()
+        for dx, dy in _EIGHT:
+            np.minimum(best, grid[1 + dx : shape[0] - 1 + dx, 1 + dy : shape[1] - 1 + dy], out=best)
+        best = np.where(present[inner], best, _NO_LABEL)
+        if np.array_equal(best, grid[inner]):
+            break
+        grid[inner] = best
+    return pd.DataFrame({"id": ids, "local": grid[lx, ly]})
+
+
+def grid_component_labels(pixels: DataFrame, tile: int = 64) -> DataFrame:
+    """Smallest pixel id of each pixel's 8-connected region.
+
+    ``pixels`` has distinct ``x, y`` and an ``id`` that orders them. Regions are
+    first found inside ``tile`` x ``tile`` tiles with a vectorized pass per
+    tile (a group never exceeds tile^2 pixels, however dense the data); only
+    the links between tiles go through the distributed star rounds, over a
+    graph whose nodes are tile-local regions. Returns ``id, label``.
+    """
+    tiled = pixels.withColumns({"_tx": floor_div("x", tile), "_ty": floor_div("y", tile)})
+    local = tiled.groupBy("_tx", "_ty").applyInPandas(
+        lambda pdf: _label_tile(pdf), "id bigint, local bigint"
+    )
+    near = []
+    for dx, dy in [(1, -1), (1, 0), (1, 1), (0, 1)]:
+        nx = F.col("x").cast("bigint") + dx
+        ny = F.col("y").cast("bigint") + dy
+        crosses = (floor_div(nx, tile) != F.col("_tx")) | (floor_div(ny, tile) != F.col("_ty"))
+        inside = nx.between(INT_MIN, INT_MAX) & ny.between(INT_MIN, INT_MAX)
+        near.append(
+            tiled.where(inside & crosses).select(
+                F.col("id").alias("a"), pixel_key(nx.cast("int"), ny.cast("int")).alias("b")
+            )
+        )
+    links = near[0]
+    for extra in near[1:]:
+        links = links.unionByName(extra)
+    local = local.checkpoint()
+    a_side = local.select(F.col("id").alias("a"), F.col("local").alias("la"))
+    b_side = local.select(F.col("id").alias("b"), F.col("local").alias("lb"))
+    label_edges = links.join(a_side, "a").join(b_side, "b").select(F.col("la").alias("a"), F.col("lb").alias("b"))
+    nodes = label_edges.select(F.col("a").alias("id")).unionByName(label_edges.select(F.col("b").alias("id"))).distinct()
+    merged = component_labels(nodes, label_edges).withColumnRenamed("id", "local").withColumnRenamed("label", "_global")
+    return local.join(merged, "local", "left").select("id", F.coalesce("_global", "local").alias("label"))

@@ -5,35 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strokeflow.functions.geometry import INT_MAX, INT_MIN, key_x, key_y, pixel_key
-from strokeflow.operators.graph import component_labels
+from strokeflow.functions.geometry import key_x, key_y, pixel_key
+from strokeflow.operators.graph import grid_component_labels
 from strokeflow.sources.tables import read_table
 
 # Half of the eight neighbour offsets; the other half is the same edges reversed.
 FORWARD_NEIGHBOURS = [(1, -1), (1, 0), (1, 1), (0, 1)]
 
 
-def regions_of(points: DataFrame) -> DataFrame:
+def regions_of(points: DataFrame, tile: int = 64) -> DataFrame:
     """Each distinct drawn pixel with its region's smallest pixel and size.
 
     Pixels are keyed by a 64-bit id that orders them by x, then y, so the
-    component minimum is the region's smallest pixel. Touching pairs are found
-    by an equi-join of each pixel's forward neighbours with the pixel set.
+    component minimum is the region's smallest pixel. Regions are found per
+    tile first and joined across tile borders with distributed star rounds
+    (:func:`strokeflow.operators.graph.grid_component_labels`).
     """
     pixels = points.select("x", "y").distinct().select("x", "y", pixel_key().alias("id"))
-    candidates = []
-    for dx, dy in FORWARD_NEIGHBOURS:
-        nx = F.col("x").cast("bigint") + dx
-        ny = F.col("y").cast("bigint") + dy
-        inside = nx.between(INT_MIN, INT_MAX) & ny.between(INT_MIN, INT_MAX)
-        candidates.append(
-            pixels.where(inside).select(F.col("id").alias("a"), pixel_key(nx.cast("int"), ny.cast("int")).alias("nid"))
-        )
-    near = candidates[0]
-    for c in candidates[1:]:
-        near = near.unionByName(c)
-    edges = near.join(pixels.select(F.col("id").alias("nid")), "nid").select("a", F.col("nid").alias("b"))
-    labels = component_labels(pixels.select("id"), edges)
+    labels = grid_component_labels(pixels, tile)
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("region_size"))
     return labels.join(sized, "label").select(
         key_x("id").alias("x"),
