@@ -173,6 +173,40 @@ def ingest_messages_to(
         points.write.mode("overwrite").parquet(f"{points_path}/run_id={run_id}")
 
 
+def duplicate_payloads_of(messages: DataFrame) -> DataFrame:
+    """Message keys whose payload text equals that of another key.
+
+    One row per key in each such group: ``payload_hash`` (SHA-256 of the
+    payload), the key, its client, first arrival, ``n_rows`` (above 1 when the
+    collector saw retries of the key), ``n_keys`` (keys posting the same
+    payload, so above 1 when a stroke was posted twice) and ``first_key``, the
+    key that arrived first (ties by key). Payloads are hashed before the
+    shuffle, so only 64-character digests move, however large the payloads;
+    a payload shared by very many keys stays one row on the aggregate side of
+    the join.
+    """
+    keyed = (
+        messages.where(F.col("payload").isNotNull())
+        .groupBy("message_key", F.sha2("payload", 256).alias("payload_hash"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min("client_id").alias("client_id"),
+            F.min("received_at").alias("first_received_at"),
+        )
+    )
+    shared = (
+        keyed.groupBy("payload_hash")
+        .agg(
+            F.count(F.lit(1)).alias("n_keys"),
+            F.min_by("message_key", F.struct("first_received_at", "message_key")).alias("first_key"),
+        )
+        .where(F.col("n_keys") > 1)
+    )
+    return keyed.join(shared, "payload_hash").select(
+        "payload_hash", "message_key", "client_id", "first_received_at", "n_rows", "n_keys", "first_key"
+    )
+
+
 # --- Named jobs over a folder of tables ------------------------------------------
 
 
@@ -196,6 +230,10 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_messages_of(_table(spark, tables_dir, "drawing_messages"))
 
 
+def duplicate_messages_by_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicate_payloads_of(_table(spark, tables_dir, "drawing_messages"))
+
+
 _NEWEST = """
   WITH n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY drawing_id ORDER BY received_at DESC) AS rn
                             FROM drawings) WHERE rn = 1)
@@ -224,3 +262,13 @@ SELECT drawing_id,
        drawing_id || ',' || p.ms || ',' || p.x || ',' || p.y AS line
 FROM c
 """
+DUPLICATE_MESSAGES_BY_PAYLOAD_SQL = """
+WITH k AS (SELECT message_key, sha256(payload) AS payload_hash, count(*) AS n_rows,
+                  min(client_id) AS client_id, min(received_at) AS first_received_at
+           FROM drawing_messages WHERE payload IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT payload_hash, count(*) AS n_keys,
+             first(message_key ORDER BY first_received_at, message_key) AS first_key
+      FROM k GROUP BY 1 HAVING count(*) > 1)
+SELECT k.payload_hash, message_key, client_id, first_received_at, n_rows, n_keys, first_key
+FROM k JOIN g USING (payload_hash)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strokeflow.functions.geometry import offsets, on_canvas, shifted
-from strokeflow.functions.time import event_time, hour_bucket, utc_day
+from strokeflow.functions.time import event_time, hour_bucket, utc_day, utc_day_of_timestamp
 from strokeflow.operators.aggregates import (
     group_average,
     group_max,
@@ -361,3 +361,137 @@ FROM stroke_points GROUP BY 1
 HOURLY_CENTROID_SQL = f"""
 SELECT {_HOUR} AS hour, avg(x) AS x_avg, avg(y) AS y_avg FROM stroke_points GROUP BY 1
 """
+
+
+# --- Stroke shape and load reports -----------------------------------------------
+
+# A stroke counts as loaded late when it reached the table more than this long
+# after its last point.
+LATE_LOAD_MS = 3_600_000
+
+
+def stroke_speed_stats_of(points: DataFrame) -> DataFrame:
+    """Per stroke: points, path length, duration, and mean and peak pen speed.
+
+    Consecutive points are taken in capture order (``seq``). The path length
+    is the sum of the straight segments between them, in pixels. Mean speed is
+    path length over duration, peak speed the fastest segment, both in pixels
+    per second; a segment whose points share an ms (or whose clock steps back)
+    adds to the length but has no speed. The window and the aggregate share one
+    clustering by ``drawing_id``, so the table is shuffled once.
+    """
+    w = Window.partitionBy("drawing_id").orderBy("seq")
+    dx = F.col("x").cast("double") - F.lag("x").over(w).cast("double")
+    dy = F.col("y").cast("double") - F.lag("y").over(w).cast("double")
+    segments = points.select(
+        "drawing_id",
+        "ms",
+        F.sqrt(dx * dx + dy * dy).alias("_dist"),
+        (F.col("ms") - F.lag("ms").over(w)).alias("_dt"),
+    )
+    agg = segments.groupBy("drawing_id").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.coalesce(F.sum("_dist"), F.lit(0.0)).alias("path_length"),
+        (F.max("ms") - F.min("ms")).alias("duration_ms"),
+        F.max(F.when(F.col("_dt") > 0, F.col("_dist") * 1000.0 / F.col("_dt"))).alias("peak_speed"),
+    )
+    return agg.select(
+        "drawing_id",
+        "n_points",
+        "path_length",
+        "duration_ms",
+        F.when(F.col("duration_ms") > 0, F.col("path_length") * 1000.0 / F.col("duration_ms")).alias("mean_speed"),
+        "peak_speed",
+    )
+
+
+def stroke_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stroke_speed_stats_of(_points(spark, tables_dir))
+
+
+def stroke_bounding_boxes_by_hour_of(points: DataFrame) -> DataFrame:
+    """Per UTC hour of stroke start: strokes, the union of their bounding boxes,
+    and their mean width and height in pixels.
+
+    Each stroke is reduced to its box first (a partial aggregate per stroke),
+    so the second grouping only moves one row per stroke. Widths are computed
+    in 64 bits, as wild coordinates span more than 32.
+    """
+    boxes = points.groupBy("drawing_id").agg(
+        F.min("ms").alias("start_ms"),
+        F.min("x").alias("min_x"),
+        F.max("x").alias("max_x"),
+        F.min("y").alias("min_y"),
+        F.max("y").alias("max_y"),
+    )
+    return boxes.groupBy(hour_bucket("start_ms").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_strokes"),
+        F.min("min_x").alias("min_x"),
+        F.max("max_x").alias("max_x"),
+        F.min("min_y").alias("min_y"),
+        F.max("max_y").alias("max_y"),
+        F.avg(F.col("max_x").cast("bigint") - F.col("min_x")).alias("mean_width"),
+        F.avg(F.col("max_y").cast("bigint") - F.col("min_y")).alias("mean_height"),
+    )
+
+
+def stroke_bounding_boxes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stroke_bounding_boxes_by_hour_of(_points(spark, tables_dir))
+
+
+def late_load_report_of(points: DataFrame, late_ms: int = LATE_LOAD_MS) -> DataFrame:
+    """Per UTC day of loading: strokes loaded, how many were loaded more than
+    ``late_ms`` after their last point, and the largest load delay in ms.
+
+    The delay is the stroke's load time minus the client clock of its last
+    point, so a client clock that runs ahead gives a negative delay.
+    """
+    strokes = points.groupBy("drawing_id").agg(
+        F.max("ms").alias("last_ms"), F.max("ingested_at").alias("loaded_at")
+    )
+    delay = F.unix_millis("loaded_at") - F.col("last_ms")
+    return (
+        strokes.select(utc_day_of_timestamp("loaded_at").alias("day"), delay.alias("delay_ms"))
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("n_strokes"),
+            F.count(F.when(F.col("delay_ms") > late_ms, True)).alias("n_late"),
+            F.max("delay_ms").alias("worst_delay_ms"),
+        )
+    )
+
+
+def late_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_load_report_of(_points(spark, tables_dir))
+
+
+STROKE_SPEED_STATS_SQL = """
+WITH s AS (
+  SELECT drawing_id, ms,
+         sqrt((CAST(x AS DOUBLE) - lag(x) OVER w) ^ 2 + (CAST(y AS DOUBLE) - lag(y) OVER w) ^ 2) AS dist,
+         ms - lag(ms) OVER w AS dt
+  FROM stroke_points WINDOW w AS (PARTITION BY drawing_id ORDER BY seq)),
+a AS (
+  SELECT drawing_id, count(*) AS n_points, coalesce(sum(dist), 0.0) AS path_length,
+         max(ms) - min(ms) AS duration_ms,
+         max(CASE WHEN dt > 0 THEN dist * 1000.0 / dt END) AS peak_speed
+  FROM s GROUP BY drawing_id)
+SELECT drawing_id, n_points, path_length, duration_ms,
+       CASE WHEN duration_ms > 0 THEN path_length * 1000.0 / duration_ms END AS mean_speed, peak_speed
+FROM a
+"""
+STROKE_BOUNDING_BOXES_BY_HOUR_SQL = """
+WITH b AS (SELECT drawing_id, min(ms) AS ms, min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y
+           FROM stroke_points GROUP BY drawing_id)
+SELECT make_timestamp((ms - ((ms % 3600000) + 3600000) % 3600000) * 1000) AS hour,
+       count(*) AS n_strokes, min(min_x) AS min_x, max(max_x) AS max_x, min(min_y) AS min_y, max(max_y) AS max_y,
+       avg(CAST(max_x AS BIGINT) - min_x) AS mean_width, avg(CAST(max_y AS BIGINT) - min_y) AS mean_height
+FROM b GROUP BY 1
+"""
+LATE_LOAD_REPORT_SQL = """
+WITH s AS (SELECT drawing_id, max(ms) AS last_ms, max(ingested_at) AS loaded_at FROM stroke_points GROUP BY drawing_id),
+d AS (SELECT CAST(loaded_at AS DATE) AS day, epoch_ms(loaded_at) - last_ms AS delay_ms FROM s)
+SELECT day, count(*) AS n_strokes, count(*) FILTER (WHERE delay_ms > 3600000) AS n_late,
+       max(delay_ms) AS worst_delay_ms
+FROM d GROUP BY day
+"""

@@ -111,6 +111,44 @@ def curate_pointer_events_to(events: DataFrame, table_path: str, quarantine_path
         writer.parquet(path)
 
 
+# --- Client clocks ---------------------------------------------------------------
+
+# Bounds of the clock classes, on the absolute median skew.
+HOURS_OFF_MS = 3_600_000
+YEARS_OFF_MS = 365 * 86_400_000
+
+# Rank accuracy of the median sketch: the rank error is at most n / accuracy.
+MEDIAN_ACCURACY = 10_000
+
+
+def client_clock_skew_of(events: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Per client: distinct events, the median of ``received_at`` minus ``ms``
+    in milliseconds, and a clock class: ``ok`` below an hour off, ``hours``
+    below a year, ``years`` beyond.
+
+    The median comes from a mergeable quantile sketch (``percentile_approx``),
+    which is combined per task before the shuffle and never holds a client's
+    events in memory, however many a shared kiosk sends; it is exact while a
+    client has fewer than ``accuracy`` events and otherwise within ``n /
+    accuracy`` ranks. For an even count it is the lower middle value. A
+    positive skew means the clock runs behind the collector or the events
+    were delivered late.
+    """
+    distinct = events.groupBy("client_id", "seq").agg(
+        F.first("ms").alias("ms"), F.first("received_at").alias("received_at")
+    )
+    skew = F.unix_millis("received_at") - F.col("ms")
+    per_client = distinct.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.percentile_approx(skew, 0.5, accuracy).alias("median_skew_ms"),
+    )
+    off = F.abs(F.col("median_skew_ms"))
+    return per_client.withColumn(
+        "clock",
+        F.when(off < HOURS_OFF_MS, "ok").when(off < YEARS_OFF_MS, "hours").otherwise("years"),
+    )
+
+
 # --- Named jobs over a folder of tables ------------------------------------------
 
 
@@ -134,6 +172,10 @@ def curate_pointer_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated_events_of(_events(spark, tables_dir))
 
 
+def client_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return client_clock_skew_of(_events(spark, tables_dir))
+
+
 CURATE_POINTER_EVENTS_SQL = """
 WITH d AS (SELECT DISTINCT ON (client_id, seq) * FROM pointer_events),
 n AS (SELECT client_id, seq, ms, lower(regexp_replace(kind, '^\\s+|\\s+$', '', 'g')) AS kind, x, y, received_at FROM d)

@@ -10,6 +10,7 @@ import os
 
 import pytest
 
+from strokeflow.plans import drawings as D
 from strokeflow.plans import log_jobs as L
 from strokeflow.plans import point_reports as R
 from tests.oracle import assert_same, duck
@@ -44,6 +45,10 @@ CASES = {
     "stroke_summary": (R.stroke_summary, R.STROKE_SUMMARY_SQL),
     "hourly_drawing_time_stats": (R.hourly_drawing_time_stats, R.HOURLY_DRAWING_TIME_STATS_SQL),
     "daily_activity": (R.daily_activity, R.DAILY_ACTIVITY_SQL),
+    "stroke_speed_stats": (R.stroke_speed_stats, R.STROKE_SPEED_STATS_SQL),
+    "stroke_bounding_boxes_by_hour": (R.stroke_bounding_boxes_by_hour, R.STROKE_BOUNDING_BOXES_BY_HOUR_SQL),
+    "late_load_report": (R.late_load_report, R.LATE_LOAD_REPORT_SQL),
+    "duplicate_messages_by_payload": (D.duplicate_messages_by_payload, D.DUPLICATE_MESSAGES_BY_PAYLOAD_SQL),
 }
 
 # Products of thousands of factors are compared loosely: both sides round.
