@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strokeflow.functions.arith import floor_div
 from strokeflow.functions.geometry import INT_MAX, INT_MIN, pixel_key
-from strokeflow.session import ensure_checkpointing
+from strokeflow.session import ensure_checkpointing, materialized
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -28,12 +28,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
     low = both.groupBy("u").agg(F.min("v").alias("m"))
     low = low.select("u", F.least("u", "m").alias("m"))
-    return (
-        both.where(F.col("v") > F.col("u"))
-        .join(low, "u")
-        .select(F.col("v").alias("a"), F.col("m").alias("b"))
-        .distinct()
-    )
+    # Repeated edges are left in: the small star that follows groups them and
+    # ends with its own distinct, so removing them here would cost a shuffle.
+    return both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -77,47 +74,96 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
 
 # --- Pixel grids -----------------------------------------------------------------
 
-_NO_LABEL = np.iinfo(np.int64).max
-
 # The eight neighbour offsets of a pixel.
 _EIGHT = [(-1, -1), (-1, 0), (-1, 1), (0, -1), (0, 1), (1, -1), (1, 0), (1, 1)]
 
 
-def _label_tile(pixels: pd.DataFrame) -> pd.DataFrame:
-    """Connected components inside one tile, by min-label propagation on a
-    dense boolean grid; the label is the smallest pixel id of the component."""
-    lx = (pixels["x"].to_numpy(dtype="int64") - int(pixels["x"].min())) + 1
-    ly = (pixels["y"].to_numpy(dtype="int64") - int(pixels["y"].min())) + 1
-    ids = pixels["id"].to_numpy(dtype="int64")
-    shape = (int(lx.max()) + 2, int(ly.max()) + 2)
-    present = np.zeros(shape, dtype=bool)
-    present[lx, ly] = True
-    grid = np.full(shape, _NO_LABEL, dtype="int64")
-    grid[lx, ly] = ids
-    inner = (slice(1, -1), slice(1, -1))
+def _label_tiles(pixels: pd.DataFrame, tile: int) -> pd.DataFrame:
+    """Connected components inside each tile of ``pixels``, all tiles at once;
+    the label is the smallest pixel id of the component within its tile.
+
+    Each tile gets its own block of a padded, x-major position space, so
+    positions order a tile's pixels as their ids do and no neighbour step
+    leaves the block. Pixels are sorted by position and neighbours found by
+    binary search, so memory and work follow the pixels present, not the
+    tile area. Each sweep takes the smallest label among the eight
+    neighbours, then follows labels to their own labels until they stop
+    changing (pointer jumping), so a long winding stroke settles in a few
+    sweeps rather than one per pixel of its length.
+    """
+    tx = pixels["_tx"].to_numpy(dtype="int64")
+    ty = pixels["_ty"].to_numpy(dtype="int64")
+    new_tile = np.ones(len(tx), dtype=bool)
+    new_tile[1:] = (tx[1:] != tx[:-1]) | (ty[1:] != ty[:-1])
+    block = np.cumsum(new_tile) - 1
+    side = tile + 2
+    lx = pixels["x"].to_numpy(dtype="int64") - tx * tile + 1
+    ly = pixels["y"].to_numpy(dtype="int64") - ty * tile + 1
+    pos = (block * side + lx) * side + ly
+    order = np.argsort(pos, kind="stable")
+    pos = pos[order]
+    ids = pixels["id"].to_numpy(dtype="int64")[order]
+    n = len(pos)
+    here = np.arange(n)
+    near = []
+    for dx, dy in _EIGHT:
+        want = pos + (dx * side + dy)
+        at = np.minimum(np.searchsorted(pos, want), n - 1)
+        near.append(np.where(pos[at] == want, at, here))
+    lab = here.copy()
     while True:
-        best = grid[inner].copy()
-        for dx, dy in _EIGHT:
-            np.minimum(best, grid[1 + dx : shape[0] - 1 + dx, 1 + dy : shape[1] - 1 + dy], out=best)
-        best = np.where(present[inner], best, _NO_LABEL)
-        if np.array_equal(best, grid[inner]):
+        best = lab.copy()
+        for nb in near:
+            np.minimum(best, lab[nb], out=best)
+        while True:
+            jumped = best[best]
+            if np.array_equal(jumped, best):
+                break
+            best = jumped
+        if np.array_equal(best, lab):
             break
-        grid[inner] = best
-    return pd.DataFrame({"id": ids, "local": grid[lx, ly]})
+        lab = best
+    return pd.DataFrame({"id": ids, "local": ids[lab]})
+
+
+def _label_sorted_tiles(batches, tile: int):
+    """Labels a partition's pixels, sorted by tile, batch by batch.
+
+    All complete tiles of a batch are labelled together; the last tile may
+    continue in the next batch, so its rows are carried over. Memory stays at
+    one batch plus one tile, however many tiles the partition holds.
+    """
+    carry = None
+    for batch in batches:
+        if carry is not None:
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        last = (batch["_tx"].iat[-1], batch["_ty"].iat[-1])
+        tail = ((batch["_tx"] == last[0]) & (batch["_ty"] == last[1])).to_numpy()
+        done, carry = batch[~tail], batch[tail]
+        if len(done):
+            yield _label_tiles(done, tile)
+    if carry is not None and len(carry):
+        yield _label_tiles(carry, tile)
 
 
 def grid_component_labels(pixels: DataFrame, tile: int = 64) -> DataFrame:
     """Smallest pixel id of each pixel's 8-connected region.
 
     ``pixels`` has distinct ``x, y`` and an ``id`` that orders them. Regions are
-    first found inside ``tile`` x ``tile`` tiles with a vectorized pass per
-    tile (a group never exceeds tile^2 pixels, however dense the data); only
-    the links between tiles go through the distributed star rounds, over a
-    graph whose nodes are tile-local regions. Returns ``id, label``.
+    first found inside ``tile`` x ``tile`` tiles: pixels are hash-partitioned
+    by tile and sorted, and each Arrow batch labels all its complete tiles in
+    one vectorized pass, so a task holds one batch plus one tile (at most
+    tile^2 pixels) however dense the data. Only the links between tiles go
+    through the distributed star rounds, over a graph whose nodes are
+    tile-local regions. Returns ``id, label``.
     """
     tiled = pixels.withColumns({"_tx": floor_div("x", tile), "_ty": floor_div("y", tile)})
-    local = tiled.groupBy("_tx", "_ty").applyInPandas(
-        lambda pdf: _label_tile(pdf), "id bigint, local bigint"
+    local = (
+        tiled.repartition("_tx", "_ty")
+        .sortWithinPartitions("_tx", "_ty")
+        .mapInPandas(lambda batches: _label_sorted_tiles(batches, tile), "id bigint, local bigint")
     )
     near = []
     for dx, dy in [(1, -1), (1, 0), (1, 1), (0, 1)]:
@@ -133,7 +179,7 @@ def grid_component_labels(pixels: DataFrame, tile: int = 64) -> DataFrame:
     links = near[0]
     for extra in near[1:]:
         links = links.unionByName(extra)
-    local = local.checkpoint()
+    local = materialized(local, "tile-regions")
     a_side = local.select(F.col("id").alias("a"), F.col("local").alias("la"))
     b_side = local.select(F.col("id").alias("b"), F.col("local").alias("lb"))
     label_edges = links.join(a_side, "a").join(b_side, "b").select(F.col("la").alias("a"), F.col("lb").alias("b"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strokeflow.functions.messages import decoded_parts, parsed, rejection, stable_id, time_ordered
+from strokeflow.session import materialized
 from strokeflow.sources.tables import read_table
 
 DRAWING_COLUMNS = ["drawing_id", "client_id", "received_at", "parts"]
@@ -161,7 +162,7 @@ def ingest_messages_to(
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    points = points.checkpoint()
+    points = materialized(points, "ingest-points")
     lines = point_lines_of(points).repartition("drawing_id").sortWithinPartitions("drawing_id", "seq")
     lines.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{log_folder}/run-{run_id}")
     keys = points.select("message_key", "drawing_id").distinct().unionByName(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,3 +39,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     checkpoint_root(spark)
+
+
+def materialized(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` once as Parquet to a new folder under the shared checkpoint
+    root and reads it back.
+
+    Like a reliable checkpoint this cuts the lineage and survives lost
+    executors, since later stages read the files from shared storage. Unlike
+    ``DataFrame.checkpoint()``, which runs the plan's last stage a second time
+    to write its files, the plan runs once.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

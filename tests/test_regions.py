@@ -54,3 +54,22 @@ def test_regions_match_union_find(spark, data_dir, scale):
     got = {(r["x"], r["y"]): (r["region_x"], r["region_y"], r["region_size"]) for r in G.ink_regions(spark, tables).collect()}
     print("regions seconds", time.time() - t)
     assert got == _union_find_regions(pixels)
+
+
+def test_small_tiles_and_batches_split_mid_tile(spark):
+    # Made-up pixels: random blobs around the origin, so regions cross many
+    # 4 x 4 tiles, plus pixels at the ends of the 32-bit range.
+    import random
+
+    rng = random.Random(7)
+    pts = {(rng.randint(-12, 12), rng.randint(-12, 12)) for _ in range(300)}
+    pts |= {(2**31 - 1, 2**31 - 1), (2**31 - 2, 2**31 - 1), (-(2**31), -(2**31))}
+    df = spark.createDataFrame(sorted(pts), "x int, y int")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        got = {(r["x"], r["y"]): (r["region_x"], r["region_y"], r["region_size"]) for r in G.regions_of(df, tile=4).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got == _union_find_regions(pts)
