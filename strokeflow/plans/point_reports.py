@@ -146,15 +146,21 @@ def brush_density_of(points: DataFrame, radius: int = 5) -> DataFrame:
 
     The square brush is separable: count points per pixel, spread the counts
     along x and add them up, then spread along y and add again. That generates
-    2(2r+1) rows per distinct pixel instead of (2r+1)^2 per point, and each step
-    is a partial aggregate. Shifted pixels outside the 32-bit range fail the job.
+    2(2r+1) rows per distinct pixel instead of (2r+1)^2 per point. The spread
+    along x keeps y, so the distinct pixels are partitioned by y first and
+    that sum needs no shuffle; likewise its result is partitioned by x before
+    the spread along y. Only distinct pixels and the x-spread rows are moved,
+    never the 2r+1 copies. Hot pixels are merged in the per-pixel partial
+    aggregate before any of this, so a row or column holds at most one row
+    per distinct pixel. Shifted pixels outside the 32-bit range fail the job.
     """
-    per_pixel = pixel_counts_of(points)
+    per_pixel = pixel_counts_of(points).repartition("y")
     along_x = (
         per_pixel.withColumn("_d", F.explode(offsets(radius)))
         .select(shifted("x", F.col("_d")).alias("x"), "y", "total")
         .groupBy("x", "y")
         .agg(F.sum("total").alias("total"))
+        .repartition("x")
     )
     return (
         along_x.withColumn("_d", F.explode(offsets(radius)))
