@@ -122,3 +122,24 @@ def test_duplicate_payloads(spark):
     got = sorted(D.duplicate_payloads_of(spark.createDataFrame(rows, MESSAGES_SCHEMA)).collect())
     assert [(r.message_key, r.n_rows, r.n_keys, r.first_key) for r in got] == [("k1", 2, 2, "k2"), ("k2", 1, 2, "k2")]
     assert len({r.payload_hash for r in got}) == 1
+
+
+def test_brush_density_matches_brute_force(spark):
+    # Made-up points: a repeated point, neighbours whose brushes overlap, and a
+    # point far from the rest.
+    pts = [(0, 0), (0, 0), (3, 4), (10, -2), (-7, 7), (500, 300)]
+    df = spark.createDataFrame([(i, "d", 0, x, y, T0) for i, (x, y) in enumerate(pts)], POINTS_SCHEMA)
+    expected = {}
+    for px, py in pts:
+        for dx in range(-5, 6):
+            for dy in range(-5, 6):
+                expected[(px + dx, py + dy)] = expected.get((px + dx, py + dy), 0) + 1
+    got = {(r.x, r.y): r.total for r in R.brush_density_of(df).collect()}
+    assert got == expected
+    assert sum(got.values()) == 121 * len(pts)
+
+
+def test_brush_density_fails_beyond_32_bits(spark):
+    df = spark.createDataFrame([(1, "d", 0, 2**31 - 3, 0, T0)], POINTS_SCHEMA)
+    with pytest.raises(Exception):
+        R.brush_density_of(df).collect()
