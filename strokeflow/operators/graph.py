@@ -41,6 +41,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centres).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node links to exactly one other node, and that one is a
+    centre that links nowhere further.
+
+    Small-star output points every edge from the larger id to the smaller, so
+    in such a forest each centre is its component's smallest node, and a
+    further large-star and small-star round would return the same edges: the
+    rounds can stop without a round that only confirms it.
+    """
+    per_node = edges.groupBy("a").agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
+    forked = per_node.where(F.col("lo") != F.col("hi")).select("a")
+    chained = edges.select(F.col("b").alias("a")).join(per_node.select("a"), "a", "left_semi")
+    return forked.unionByName(chained).limit(1).count() == 0
+
+
 def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """The smallest node id of each node's component.
 
@@ -54,15 +69,8 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     ).distinct().checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        diff = (
-            nxt.withColumn("_new", F.lit(True))
-            .join(current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
-            .where(F.col("_new").isNull() | F.col("_old").isNull())
-        )
-        changed = diff.limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = _small_star(_large_star(current)).checkpoint()
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -73,3 +73,40 @@ def test_small_tiles_and_batches_split_mid_tile(spark):
     finally:
         spark.conf.set(key, before)
     assert got == _union_find_regions(pts)
+
+
+def test_component_labels_match_union_find(spark):
+    import random
+
+    from strokeflow.operators.graph import component_labels
+
+    rng = random.Random(11)
+    nodes = list(range(400))
+    # A long chain in shuffled id order, a random sparse graph, repeated edges,
+    # self loops, and nodes with no edges at all.
+    chain = nodes[:120]
+    rng.shuffle(chain)
+    edges = list(zip(chain, chain[1:]))
+    edges += [(rng.randrange(120, 380), rng.randrange(120, 380)) for _ in range(200)]
+    edges += edges[:30] + [(5, 5), (390, 390)]
+    parent = {n: n for n in nodes}
+
+    def find(n):
+        while parent[n] != n:
+            parent[n] = parent[parent[n]]
+            n = parent[n]
+        return n
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for n in nodes:
+        members.setdefault(find(n), []).append(n)
+    expected = {n: min(ms) for ms in members.values() for n in ms}
+    got = component_labels(
+        spark.createDataFrame([(n,) for n in nodes], "id bigint"),
+        spark.createDataFrame(edges, "a bigint, b bigint"),
+    )
+    assert {r["id"]: r["label"] for r in got.collect()} == expected
