@@ -156,7 +156,7 @@ def _label_sorted_tiles(batches, tile: int):
         yield _label_tiles(carry, tile)
 
 
-def grid_component_labels(pixels: DataFrame, tile: int = 64) -> DataFrame:
+def grid_component_labels(pixels: DataFrame, tile: int = 256) -> DataFrame:
     """Smallest pixel id of each pixel's 8-connected region.
 
     ``pixels`` has distinct ``x, y`` and an ``id`` that orders them. Regions are

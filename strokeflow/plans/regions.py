@@ -13,7 +13,7 @@ from strokeflow.sources.tables import read_table
 FORWARD_NEIGHBOURS = [(1, -1), (1, 0), (1, 1), (0, 1)]
 
 
-def regions_of(points: DataFrame, tile: int = 64) -> DataFrame:
+def regions_of(points: DataFrame, tile: int = 256) -> DataFrame:
     """Each distinct drawn pixel with its region's smallest pixel and size.
 
     Pixels are keyed by a 64-bit id that orders them by x, then y, so the
