@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strokeflow.functions.pointer import DOWN, MOVE, UP, normalized_kind, unusable_reason
+from strokeflow.streaming.jobs import prefer_disk_state
 
 EXPIRED_SCHEMA = "client_id bigint, stroke_seq bigint, part_no int, ms bigint, x int, y int"
 OPEN_STROKE_STATE = (
@@ -103,6 +104,7 @@ def expire_open_strokes(events: DataFrame, idle_ms: int = 30 * 60 * 1000, delay:
 def start_expire_open_strokes(events: DataFrame, root: str, trigger: dict | None = None, idle_ms: int = 30 * 60 * 1000):
     """Appends expired strokes to Parquet under ``root/table``, with its checkpoint."""
     expired = expire_open_strokes(events, idle_ms)
+    prefer_disk_state(events.sparkSession)
     return (
         expired.writeStream.outputMode("append")
         .format("parquet")

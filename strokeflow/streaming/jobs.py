@@ -48,7 +48,29 @@ AVAILABLE_NOW = {"availableNow": True}
 LONG_MIN = -(2**63)
 
 
+# State store providers: Spark's in-memory default and the RocksDB one.
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keeps stream state in RocksDB unless the deployment chose a store.
+
+    De-duplication keys, per-pixel totals and buffered strokes grow with the
+    data and would not fit in executor memory with the in-memory default.
+    RocksDB keeps state on each executor's disk and copies changes to the
+    query's checkpoint folder, so a lost executor's state is restored from
+    there. A query keeps the store it started with, so this only affects
+    new checkpoints.
+    """
+    launched = spark.sparkContext.getConf().get(STATE_PROVIDER_KEY, None)
+    if launched is None and spark.conf.get(STATE_PROVIDER_KEY, IN_MEMORY_STATE) == IN_MEMORY_STATE:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE)
+
+
 def _writer(updates: DataFrame, root: str, trigger: dict, mode: str, sink):
+    prefer_disk_state(updates.sparkSession)
     return (
         updates.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{root}/checkpoint")
