@@ -180,11 +180,14 @@ def duplicate_payloads_of(messages: DataFrame) -> DataFrame:
     One row per key in each such group: ``payload_hash`` (SHA-256 of the
     payload), the key, its client, first arrival, ``n_rows`` (above 1 when the
     collector saw retries of the key), ``n_keys`` (keys posting the same
-    payload, so above 1 when a stroke was posted twice) and ``first_key``, the
-    key that arrived first (ties by key). Payloads are hashed before the
-    shuffle, so only 64-character digests move, however large the payloads;
-    a payload shared by very many keys stays one row on the aggregate side of
-    the join.
+    payload, so above 1 when a stroke was posted twice), ``n_messages`` (rows
+    with the payload, retries included), and ``first_key`` and
+    ``first_client_id``, the key that arrived first (ties by key) and its
+    client. Payloads are hashed before the shuffle, so only 64-character
+    digests move, however large the payloads; a payload shared by very many
+    keys stays one row on the aggregate side of the join. Both sides of the
+    join use every column of the per-key digests, so Spark shuffles them once
+    and reuses that exchange, and payloads are read once.
     """
     keyed = (
         messages.where(F.col("payload").isNotNull())
@@ -195,16 +198,27 @@ def duplicate_payloads_of(messages: DataFrame) -> DataFrame:
             F.min("received_at").alias("first_received_at"),
         )
     )
+    first = F.struct("first_received_at", "message_key")
     shared = (
         keyed.groupBy("payload_hash")
         .agg(
             F.count(F.lit(1)).alias("n_keys"),
-            F.min_by("message_key", F.struct("first_received_at", "message_key")).alias("first_key"),
+            F.sum("n_rows").alias("n_messages"),
+            F.min_by("message_key", first).alias("first_key"),
+            F.min_by("client_id", first).alias("first_client_id"),
         )
         .where(F.col("n_keys") > 1)
     )
     return keyed.join(shared, "payload_hash").select(
-        "payload_hash", "message_key", "client_id", "first_received_at", "n_rows", "n_keys", "first_key"
+        "payload_hash",
+        "message_key",
+        "client_id",
+        "first_received_at",
+        "n_rows",
+        "n_keys",
+        "n_messages",
+        "first_key",
+        "first_client_id",
     )
 
 
@@ -267,9 +281,10 @@ DUPLICATE_MESSAGES_BY_PAYLOAD_SQL = """
 WITH k AS (SELECT message_key, sha256(payload) AS payload_hash, count(*) AS n_rows,
                   min(client_id) AS client_id, min(received_at) AS first_received_at
            FROM drawing_messages WHERE payload IS NOT NULL GROUP BY 1, 2),
-g AS (SELECT payload_hash, count(*) AS n_keys,
-             first(message_key ORDER BY first_received_at, message_key) AS first_key
+g AS (SELECT payload_hash, count(*) AS n_keys, sum(n_rows) AS n_messages,
+             first(message_key ORDER BY first_received_at, message_key) AS first_key,
+             first(client_id ORDER BY first_received_at, message_key) AS first_client_id
       FROM k GROUP BY 1 HAVING count(*) > 1)
-SELECT k.payload_hash, message_key, client_id, first_received_at, n_rows, n_keys, first_key
+SELECT k.payload_hash, message_key, client_id, first_received_at, n_rows, n_keys, n_messages, first_key, first_client_id
 FROM k JOIN g USING (payload_hash)
 """

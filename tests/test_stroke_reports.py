@@ -120,7 +120,10 @@ def test_duplicate_payloads(spark):
         ("k5", 5, t, None),
     ]
     got = sorted(D.duplicate_payloads_of(spark.createDataFrame(rows, MESSAGES_SCHEMA)).collect())
-    assert [(r.message_key, r.n_rows, r.n_keys, r.first_key) for r in got] == [("k1", 2, 2, "k2"), ("k2", 1, 2, "k2")]
+    assert [(r.message_key, r.n_rows, r.n_keys, r.n_messages, r.first_key, r.first_client_id) for r in got] == [
+        ("k1", 2, 2, 3, "k2", 2),
+        ("k2", 1, 2, 3, "k2", 2),
+    ]
     assert len({r.payload_hash for r in got}) == 1
 
 
