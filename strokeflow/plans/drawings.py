@@ -112,19 +112,45 @@ def rejected_messages_of(messages: DataFrame) -> DataFrame:
     )
 
 
+def decoded_messages_of(messages: DataFrame) -> DataFrame:
+    """Each distinct message once, decoded: ``message_key, client_id,
+    received_at, reason`` plus ``parts`` in time order for accepted messages
+    and the raw ``payload`` only for rejected ones, so the table stays small
+    when it is stored."""
+    checked = _checked_messages(messages)
+    accepted = F.col("reason").isNull()
+    return checked.select(
+        "message_key",
+        "client_id",
+        "received_at",
+        "reason",
+        F.when(~accepted, F.col("payload")).alias("payload"),
+        F.when(accepted, time_ordered(decoded_parts(F.col("_v")))).alias("parts"),
+    )
+
+
+def _points_of_decoded(decoded: DataFrame) -> DataFrame:
+    exploded = decoded.where(F.col("reason").isNull()).select(
+        "message_key",
+        stable_id("message_key").alias("drawing_id"),
+        F.posexplode("parts").alias("seq", "p"),
+    )
+    return exploded.select("message_key", "drawing_id", F.col("seq").cast("int").alias("seq"), "p.ms", "p.x", "p.y")
+
+
+def _rejected_of_decoded(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNotNull()).select(
+        "message_key", "client_id", "received_at", "payload", "reason"
+    )
+
+
 def ingested_points_of(messages: DataFrame) -> DataFrame:
     """Points of every accepted message, with a stable drawing id per message key.
 
     Parts are ordered by ms, equal ms keeping payload order; ``seq`` is the
     0-based position. An empty parts array gives no rows.
     """
-    ok = _checked_messages(messages).where(F.col("reason").isNull())
-    exploded = ok.select(
-        "message_key",
-        stable_id("message_key").alias("drawing_id"),
-        F.posexplode(time_ordered(decoded_parts(F.col("_v")))).alias("seq", "p"),
-    )
-    return exploded.select("message_key", "drawing_id", F.col("seq").cast("int").alias("seq"), "p.ms", "p.x", "p.y")
+    return _points_of_decoded(decoded_messages_of(messages))
 
 
 def point_lines_of(points: DataFrame) -> DataFrame:
@@ -153,16 +179,17 @@ def ingest_messages_to(
     with ``points_path`` the decoded point rows are also kept as Parquet.
     """
     spark = messages.sparkSession
-    points = ingested_points_of(messages)
-    bad = rejected_messages_of(messages)
     try:
         seen = spark.read.parquet(manifest_path).where(F.col("run_id").cast("string") != run_id).select("message_key")
-        points = points.join(seen, "message_key", "left_anti")
-        bad = bad.join(seen, "message_key", "left_anti")
+        messages = messages.join(seen, "message_key", "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    points = materialized(points, "ingest-points")
+    # Payloads are parsed once; the points, the manifest and the quarantine
+    # all read the stored decoded rows.
+    decoded = materialized(decoded_messages_of(messages), "ingest-decoded")
+    points = _points_of_decoded(decoded)
+    bad = _rejected_of_decoded(decoded)
     lines = point_lines_of(points).repartition("drawing_id").sortWithinPartitions("drawing_id", "seq")
     lines.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{log_folder}/run-{run_id}")
     keys = points.select("message_key", "drawing_id").distinct().unionByName(
