@@ -15,11 +15,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     is read from the session. Only a local-mode session without the setting gets
     a private folder, which is then registered as the checkpoint folder.
     """
+    registered = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if registered.isDefined():
+        return registered.get().rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -28,7 +27,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="strokeflow-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
