@@ -6,8 +6,8 @@ Beyond", SoCC 2014) rewrites the edge set until every component is a star
 around its smallest node; it needs O(log^2 n) rounds whatever the component
 diameter, so long thin regions do not need one round per pixel. Each round is
 a few partial aggregates and joins on the edge list. Its result is
-checkpointed to the shared checkpoint folder, which cuts the lineage and lets
-a lost executor recompute only the current round.
+written to the shared checkpoint folder and read back, which cuts the lineage and
+lets a lost executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strokeflow.functions.arith import floor_div
 from strokeflow.functions.geometry import INT_MAX, INT_MIN, pixel_key
-from strokeflow.session import ensure_checkpointing, materialized
+from strokeflow.session import materialized
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -63,13 +63,12 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
     ``b`` (undirected; self loops and repeats are allowed). Returns ``id,
     label``. Raises if the edges do not settle within ``max_rounds`` rounds.
     """
-    spark = nodes.sparkSession
-    ensure_checkpointing(spark)
     current = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct().checkpoint()
+    ).distinct()
+    current = materialized(current, "component-edges")
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = materialized(_small_star(_large_star(current)), "component-edges")
         if _is_star_forest(current):
             break
     else:
