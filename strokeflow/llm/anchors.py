@@ -77,7 +77,7 @@ def repeated_windows(
     shared = found.join(often, "key", "left_semi")
     by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "n", "lead")).alias("runs"))
     pieces = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(cut, PIECES)
-    sorted_ = pieces.withColumn("same", F.xxhash64("piece")).repartition("key").sortWithinPartitions("key", "same", "doc_id", "first")
+    sorted_ = pieces.repartition("key").withColumn("same", F.xxhash64("piece")).sortWithinPartitions("key", "same", "doc_id", "first")
     repeats = sorted_.select("key", "same", "doc_id", "first", "n", "lead", "piece").mapInArrow(compare, REPEATS)
     removed = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     return docs.join(removed, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(finish, schema)

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,47 +28,81 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strokeflow.llm.words import blocks
+
 WINDOW = 4096
 #: Costs in tokens of padding: a cut at the end of a sentence, and one anywhere else inside a document.
 SENTENCE_CUT, WORD_CUT = 4, 64
-#: Text tokenised at a time, and distinct words whose tokens a worker remembers.
-BLOCK_BYTES, CACHED_WORDS = 4 << 20, 400_000
+#: Distinct words whose tokens a worker remembers.
+CACHED_WORDS = 900_000
 PIECES = (
     "doc_id {id}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
 
 
 class Words:
-    """Tokens of texts, found once per distinct word: white space always ends a token."""
+    """Tokens of texts, found once per distinct word: white space always ends a token, and so does punctuation after a letter."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, list[int]] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word
+        self.last[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)  # of all known words, in a row
 
-    def encode(self, words: list[str]) -> list[list[int]]:
+    def encode(self, words: pa.Array) -> np.ndarray:
+        """The number of each word of ``words``, which are distinct, among the known ones."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        return [self.known[w] for w in words]
+            self.forget()
+        listed = words.to_pylist()
+        found = np.fromiter((self.known.get(w, -1) for w in listed), np.int64, len(listed))
+        new = found < 0
+        if new.any():
+            # words of letters only are one run for the tokenizer: many go in one text and are told apart by their last tokens
+            plain = new & pc.match_substring_regex(words, r"^\pL+$").to_numpy(zero_copy_only=False)
+            order = [listed[i] for i in np.flatnonzero(plain)]
+            ids = np.array(self.tokenizer.encode(" ".join(order), add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) != len(order):  # not so with this tokenizer
+                plain[:], order, ids, ends = False, [], ids[:0], ends[:0]
+            rest = [listed[i] for i in np.flatnonzero(new & ~plain)]
+            coded = [e.ids for e in self.tokenizer.encode_batch(rest, add_special_tokens=False)]
+            more = np.fromiter(chain.from_iterable(coded), np.uint32)
+            ends = np.concatenate([ends, len(ids) + np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))])
+            base = len(self.known)
+            self.known.update(zip(order + rest, range(base, base + len(ends))))
+            self.ends = np.concatenate([self.ends, len(self.ids) + ends])
+            self.ids = np.concatenate([self.ids, ids, more])
+            found[plain] = base + np.arange(len(order))
+            found[new & ~plain] = base + len(order) + np.arange(len(rest))
+        return found
 
     def tokens(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of ``texts``, each followed by ``end_id``, and how many each text has."""
         spaced = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
-        split = pc.split_pattern(spaced, " ")
+        if not pc.any(pc.match_substring(spaced, "<|")).as_py():  # special tokens are told by their case
+            spaced = pc.ascii_lower(spaced)
+        split = pc.split_pattern(pc.replace_substring_regex(spaced, r"(\pL)([.,!?;:])", r"\1 \2"), " ")
         coded = split.flatten().dictionary_encode()
-        found = self.encode(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        pool = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        word = coded.indices.to_numpy()
-        n = sizes[word]
+        found = self.encode(coded.dictionary)[coded.indices.to_numpy()]
+        n = self.ends[found + 1] - self.ends[found]
         ends = np.cumsum(n)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[word] - (ends - n), n)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends[found] - (ends - n), n)
         last = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
         upto = np.concatenate([[0], ends])[last]
-        return np.insert(pool[at], upto, end_id), np.diff(upto, prepend=0) + 1
+        return np.insert(self.ids[at], upto, end_id), np.diff(upto, prepend=0) + 1
+
+
+@lru_cache(maxsize=1)
+def _words(tokenizer_json: str) -> Words:
+    """The words of this worker, kept from task to task."""
+    return Words(tokenizer_json)
 
 
 def best_cuts(at: np.ndarray, cost: np.ndarray, window: int, whole: bool) -> list[int]:
@@ -108,28 +143,22 @@ def tail(length: int, window: int) -> list[int]:
     return [*parts, length] if length else parts
 
 
-def _cut_places(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    sentences = np.flatnonzero(np.isin(ids, sentence_ends)) + 1
-    at = np.union1d(doc_ends, sentences)
+def _cut_places(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    cost = np.full(len(ids) + 1, -1)
+    cost[1:][ends_sentence[ids]] = SENTENCE_CUT
+    cost[doc_ends] = 0
+    at = np.flatnonzero(cost >= 0)
     gaps = np.diff(at, prepend=0)
-    wide = np.flatnonzero(gaps > window)
-    if len(wide):  # a sentence longer than a window can be cut at any token
-        at = np.union1d(at, np.concatenate([np.arange(at[i] - gaps[i] + 1, at[i]) for i in wide]))
-    cost = np.where(np.isin(at, doc_ends), 0, np.where(np.isin(at, sentences), SENTENCE_CUT, WORD_CUT))
-    return at, cost
-
-
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // BLOCK_BYTES
-        for rows in np.split(np.arange(len(size)), np.flatnonzero(np.diff(size)) + 1):
-            if len(rows):
-                yield batch.slice(rows[0], len(rows))
+    for i in np.flatnonzero(gaps > window):  # a sentence longer than a window can be cut at any token
+        cost[at[i] - gaps[i] + 1 : at[i]] = WORD_CUT
+    at = np.flatnonzero(cost >= 0)
+    return at, cost[at]
 
 
 def pack(batches: Iterable[pa.RecordBatch], words: Words, end_id: int, window: int, partition: int) -> Iterator[pa.RecordBatch]:
     """The pieces of the documents (id, text) of one partition."""
-    sentence_ends = np.array([e[0] for e in words.encode([".", "!", "?"]) if len(e) == 1], np.uint32)
+    ends_sentence = np.zeros(max(len(words.last), end_id + 1), bool)
+    ends_sentence[[words.tokenizer.encode(mark, add_special_tokens=False).ids[-1] for mark in ".!?"]] = True
     ids = np.zeros(0, np.uint32)  # tokens not yet in a window, and the documents they belong to:
     names: pa.Array | None = None
     left, whole = np.zeros(0, np.int64), np.zeros(0, np.int64)  # tokens of each that are left, and of all
@@ -150,7 +179,7 @@ def pack(batches: Iterable[pa.RecordBatch], words: Words, end_id: int, window: i
             names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
         )
 
-    for block in _blocks(batches):
+    for block in blocks(batches):
         new, counts = words.tokens(block.column(1), end_id)
         ids = np.concatenate([ids, new])
         names = block.column(0) if names is None else pa.concat_arrays([names, block.column(0)])
@@ -158,14 +187,14 @@ def pack(batches: Iterable[pa.RecordBatch], words: Words, end_id: int, window: i
         if len(ids) < 8 * window:
             continue
         doc_end = np.cumsum(left)
-        cuts = np.array(best_cuts(*_cut_places(ids, doc_end, sentence_ends, window), window, whole=False))
+        cuts = np.array(best_cuts(*_cut_places(ids, doc_end, ends_sentence, window), window, whole=False))
         yield pieces(cuts)
         sequence += len(cuts)
         ids = ids[cuts[-1] :]
         done = int(np.searchsorted(doc_end, cuts[-1], "right"))
         left, whole, names = np.diff(doc_end[done:], prepend=cuts[-1]), whole[done:], names.slice(done)
     if len(ids):
-        cuts = best_cuts(*_cut_places(ids, np.cumsum(left), sentence_ends, window), window, whole=True)
+        cuts = best_cuts(*_cut_places(ids, np.cumsum(left), ends_sentence, window), window, whole=True)
         last = cuts[-2] if len(cuts) > 1 else 0
         yield pieces(np.array([*cuts[:-1], *(last + np.cumsum(tail(cuts[-1] - last, window)))]))
 
@@ -180,7 +209,7 @@ def packed(docs: DataFrame, tokenizer_json: str, end_id: int = 2, window: int =
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from pack(batches, Words(shared.value), end_id, window, TaskContext.get().partitionId())
+        yield from pack(batches, _words(shared.value), end_id, window, TaskContext.get().partitionId())
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(run, PIECES.format(id=docs.schema["doc_id"].dataType.simpleString()))
