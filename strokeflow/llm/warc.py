@@ -25,7 +25,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strokeflow.session import fresh_folder
+from strokeflow.session import fresh_folder, materialized
 
 CRLF, PIECE = "\r\n", 1 << 20
 DATE = "1970-01-01T00:00:00Z"
@@ -43,9 +43,11 @@ def digest(payload: Column) -> Column:
 def _records(pages: DataFrame, least_bytes: int) -> DataFrame:
     """The text of each page's record. Only ids and digests are compared; a page is moved once, by its id."""
     body = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    sums = body.select("page_id", digest(F.col("html").cast("binary")).alias("sum"), F.octet_length("html").alias("size"))
-    shared = sums.where(F.col("size") >= least_bytes).groupBy("sum").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = sums.where(F.col("size") >= least_bytes).join(shared, "sum").where("page_id < first").select("page_id", "first")
+    sums = materialized(body.select("page_id", digest(F.col("html").cast("binary")).alias("sum"), F.octet_length("html").alias("size")), "page-digests")
+    long = sums.where(F.col("size") >= least_bytes)
+    shared = long.groupBy("sum").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    revisits = long.join(shared, "sum").where("page_id < first").select("page_id", "first")
+    sums = sums.select("page_id", "sum").join(revisits, "page_id", "left")
     revisit = F.col("first").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "), F.octet_length("html").cast("string"), F.lit(CRLF * 2))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("html")))
@@ -55,14 +57,14 @@ def _records(pages: DataFrame, least_bytes: int) -> DataFrame:
         "WARC-Record-ID": name("page_id"),
         "WARC-Date": F.lit(DATE),
         "WARC-Target-URI": F.regexp_replace("url", r"\s", "+"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), digest(F.col("html").cast("binary"))),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("sum")),
         "WARC-Refers-To": name("first"),
         "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length("block").cast("string"),
     }
     lines = [F.coalesce(F.concat(F.lit(f"{k}: "), v, F.lit(CRLF)), F.lit("")) for k, v in fields.items()]
-    return body.join(revisits, "page_id", "left").withColumn("block", block).select(F.concat(F.lit(f"WARC/1.1{CRLF}"), *lines, F.lit(CRLF), F.col("block")).alias("value"))
+    return body.join(sums, "page_id").withColumn("block", block).select(F.concat(F.lit(f"WARC/1.1{CRLF}"), *lines, F.lit(CRLF), F.col("block")).alias("value"))
 
 
 def write(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
