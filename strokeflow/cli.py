@@ -12,6 +12,7 @@ write tab-separated text to ``--output``. Other jobs read a Parquet table.
 from __future__ import annotations
 
 import argparse
+import uuid
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,7 @@ def run(spark: SparkSession, args) -> None:
         log_jobs.curate_point_log_to(_lines(spark, args), args.output, quarantine)
     elif job == "ingest_drawing_messages":
         drawings.ingest_messages_to(
-            spark.read.parquet(args.input), args.output, f"{args.output}_manifest", quarantine, run_id=args.run_id
+            spark.read.parquet(args.input), args.output, f"{args.output}_manifest", quarantine, run_id=args.run_id or uuid.uuid4().hex
         )
     elif job == "curate_pointer_events":
         strokes.curate_pointer_events_to(spark.read.parquet(args.input), args.output, quarantine)
@@ -98,7 +99,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--quarantine")
     p.add_argument("--input-format", choices=["folder", "parquet"], default="folder")
     p.add_argument("--lf-terminated", action="store_true", help="every log line ends with LF")
-    p.add_argument("--run-id", default="0", help="ingest run id; rerun a failed run with the same id")
+    p.add_argument("--run-id", default=None, help="ingest run id, a new one by default; rerun a failed run with its id")
     return p
 
 

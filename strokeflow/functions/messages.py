@@ -22,9 +22,20 @@ PART_TYPE = "array<struct<ms:bigint,x:int,y:int>>"
 
 
 def parsed(payload: Column | str = "payload") -> Column:
-    """The payload as a VARIANT, or null when it is not valid JSON text."""
+    """The payload as a VARIANT, or null when it is not valid JSON text.
+
+    The parser stops at the end of the first value. So that nothing may follow it,
+    the payload is parsed as the first of two elements, the second being its own
+    hash. A payload that fails and is too large for a VARIANT fails the job, since
+    nothing tells whether it is valid.
+    """
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(c)
+    mark = F.sha2(c.cast("binary"), 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), mark, F.lit('"]')))
+    too_large = F.raise_error(F.lit("a message payload of over 100 MB cannot be decoded")).cast("variant")
+    return F.when(pair.isNull() & (F.octet_length(c) > 100_000_000), too_large).when(
+        F.try_variant_get(pair, "$[1]", "string") == mark, F.variant_get(pair, "$[0]", "variant")
+    )
 
 
 def _kind(v: Column) -> Column:

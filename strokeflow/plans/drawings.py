@@ -98,6 +98,8 @@ def append_point_log(lines: DataFrame, log_folder: str) -> None:
 
 
 def _checked_messages(messages: DataFrame) -> DataFrame:
+    # valid JSON may repeat a key; the setting is read when the payloads are parsed
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     distinct = messages.dropDuplicates(["message_key"])
     with_v = distinct.withColumn("_v", parsed("payload"))
     return with_v.withColumn("reason", rejection("payload", F.col("_v")))
@@ -180,7 +182,9 @@ def ingest_messages_to(
     """
     spark = messages.sparkSession
     try:
-        seen = spark.read.parquet(manifest_path).where(F.col("run_id").cast("string") != run_id).select("message_key")
+        # the schema keeps run ids as text: "01" is not 1
+        seen = spark.read.schema("message_key string, drawing_id string, run_id string").parquet(manifest_path)
+        seen = seen.where(F.col("run_id") != run_id).select("message_key")
         messages = messages.join(seen, "message_key", "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):

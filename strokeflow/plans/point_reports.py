@@ -17,7 +17,7 @@ from strokeflow.operators.aggregates import (
     group_average,
     group_max,
     group_min,
-    group_product,
+    group_products,
     group_size,
     group_sum,
 )
@@ -55,7 +55,7 @@ def group_sum_y_by_x(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_product_y_by_x(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _points(spark, tables_dir).groupBy("x").agg(group_product("y").alias("y_prod"))
+    return group_products(_points(spark, tables_dir), ["x"], "y", "y_prod")
 
 
 def group_size_by_x(spark: SparkSession, tables_dir: str) -> DataFrame:

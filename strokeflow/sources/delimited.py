@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 # Timestamps as ISO-8601 UTC text with microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Written for null, so that empty text stays text.
+NULL = "\x00null"
+
 
 def _options(sep: str, header: bool) -> dict[str, str]:
     return {
@@ -23,6 +26,10 @@ def _options(sep: str, header: bool) -> dict[str, str]:
         "timeZone": "UTC",
         "quote": '"',
         "escape": '"',
+        "lineSep": "\n",
+        "nullValue": NULL,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     }
 
 

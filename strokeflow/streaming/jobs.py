@@ -220,7 +220,7 @@ def sessionize_batch(batch: DataFrame, root: str, buckets: int = 64) -> None:
         history = history.join(earliest, "client_id", "left_semi")
         last_down = (
             history.join(earliest, "client_id")
-            .where((F.col("kind") == "down") & (F.col("seq") <= F.col("_m")))
+            .where((F.col("kind") == "down") & (F.col("seq") < F.col("_m")))
             .groupBy("client_id")
             .agg(F.max("seq").alias("_d"))
         )
