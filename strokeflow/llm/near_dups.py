@@ -11,9 +11,12 @@ document costs its length plus a constant, not their product (Christiani,
 
 Signatures are cut into bands. Documents that share a band form a bucket, however
 large, and are compared with its hub: the member that shares most bands with
-others, such as the original of many edited copies. Those unlike the hub go on to
-the next round with a hub of their own, unless other links have joined all that is
-left. Every link is verified on the whole texts. Exact copies take part once.
+others, such as the original of many edited copies. The hub then leaves the bucket.
+While links have not joined all that is left, the next rounds take four times as many
+hubs each, first from the smallest groups, and compare them with all members outside
+their own group. So no bucket is given up, and only one of unlike texts costs more
+than a few comparisons a member. Every link is verified on the whole texts. Exact
+copies take part once.
 
 Classes are the connected components of the links; the smallest id names a class.
 Documents without words and null ids are alone in their class. Repeated rows get
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strokeflow.llm.words import blocks, hashed, mix, split, windows
@@ -37,8 +40,6 @@ SHINGLE = 5
 #: Two documents are linked from this similarity on, as a fraction.
 SIMILAR = (4, 5)
 BANDS, ROWS = 24, 5
-#: Rounds of comparing the rest of a bucket with a new hub.
-ROUNDS = 3
 
 
 def cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +113,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = [(w[ends[1:]] - w[ends[:-1]]).view(np.int64) for w in whole]
         full = counts > 0
         out = pa.ListArray.from_arrays(pa.array(np.arange(0, (full.sum() + 1) * BANDS, BANDS, dtype=np.int32)), pa.array(band[full].reshape(-1).view(np.int64)))
-        yield pa.RecordBatch.from_arrays([block.column(0).filter(pa.array(full)), pa.array(same[0][full]), pa.array(same[1][full]), out], names=["doc_id", "s1", "s2", "bands"])
+        yield pa.RecordBatch.from_arrays([block.column(0).filter(pa.array(full)), pa.array(same[0][full]), pa.array(same[1][full]), pa.array(counts[full]), out], names=["doc_id", "s1", "s2", "n", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,44 +151,48 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Verified links (a, b) that join the near duplicates among ``sketches`` (doc_id, bands)."""
-    band = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    sizes = band.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    """Verified links (a, b) that join the near duplicates among ``sketches`` (doc_id, n, bands)."""
+    part, whole = SIMILAR
+    band = sketches.select("doc_id", "n", F.explode("bands").alias("bucket"))
+    sizes = band.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     band = materialized(band.join(sizes, "bucket"), "bands")
-    fame = band.groupBy("doc_id").agg(F.sum("n").alias("fame"))
-    open_ = band.select("doc_id", "bucket").join(fame, "doc_id")
-    found = None
-    for _ in range(ROUNDS):
-        best = open_.groupBy("bucket").agg(F.max(F.struct("fame", (-F.col("doc_id")).alias("id"))).alias("hub"), F.count(F.lit(1)).alias("n"))
-        hubs = best.where("n > 1").select("bucket", (-F.col("hub.id")).alias("hub"))
-        asked = materialized(open_.join(hubs, "bucket").where("doc_id != hub"), "near-candidates")
-        pairs = asked.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-        if found is not None:
-            pairs = pairs.join(found, ["a", "b"], "left_anti")
-        if pairs.isEmpty():
-            break
-        new = _verified(pairs, docs)
-        found = new if found is None else found.unionByName(new)
-        # a document goes by the most shared hub that it is linked to; a bucket whose rest goes by one name is done
-        named = found.join(fame.select(F.col("doc_id").alias("b"), "fame"), "b").groupBy("a").agg(F.max(F.struct("fame", "b")).alias("top"))
-        named = named.select(F.col("a").alias("doc_id"), F.col("top.b").alias("name"))
-        rest = asked.join(found.select(F.col("a").alias("doc_id"), F.col("b").alias("hub")), ["doc_id", "hub"], "left_anti")
-        rest = rest.select("doc_id", "bucket", "fame").join(named, "doc_id", "left").withColumn("name", F.coalesce("name", "doc_id"))
-        split_ = rest.groupBy("bucket").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).where("lo < hi").select("bucket")
-        open_ = materialized(rest.join(split_, "bucket", "left_semi").select("doc_id", "bucket", "fame"), "near-rest")
-    return found if found is not None else sketches.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where(F.lit(False))
+    fame = band.groupBy("doc_id").agg(F.sum("members").alias("fame"))
+    rest = band.select("doc_id", "n", "bucket").join(fame, "doc_id").withColumns({"name": F.col("doc_id"), "peers": F.lit(1).cast("long")})
+    found = asked = sketches.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where(F.lit(False))
+    hubs_each = 1
+    while not rest.isEmpty():
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("peers", F.desc("fame"), "doc_id"))
+        hubs = rest.withColumn("turn", turn).where(F.col("turn") <= hubs_each)
+        hubs = materialized(hubs.select("bucket", F.col("doc_id").alias("hub"), F.col("name").alias("hub_name"), F.col("n").alias("hub_n")), "near-hubs")
+        near = (F.col("name") != F.col("hub_name")) & (whole * F.least("n", "hub_n") >= part * F.greatest("n", "hub_n"))
+        pairs = rest.join(hubs, "bucket").where(near).select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+        pairs = materialized(pairs.distinct().join(asked, ["a", "b"], "left_anti"), "near-candidates")
+        asked = asked.unionByName(pairs)
+        if not pairs.isEmpty():
+            found = found.unionByName(_verified(pairs, docs))
+        # a document goes by the most shared one among itself and those it is linked to, so equal names mean one class
+        ends = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        top = ends.join(fame.withColumnRenamed("doc_id", "b"), "b").groupBy(F.col("a").alias("doc_id")).agg(F.max(F.struct("fame", "b")).alias("top"))
+        rest = rest.drop("name", "peers").join(hubs.select("bucket", F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
+        own = F.struct("fame", F.col("doc_id").alias("b"))
+        rest = rest.join(top, "doc_id", "left").withColumn("name", F.greatest(own, "top")["b"]).drop("top")
+        groups = materialized(rest.groupBy("bucket", "name").agg(F.count(F.lit(1)).alias("peers")), "near-names")
+        mixed = groups.groupBy("bucket").agg(F.count(F.lit(1)).alias("names")).where("names > 1").select("bucket")
+        rest = materialized(rest.join(groups.join(mixed, "bucket", "left_semi"), ["bucket", "name"]), "near-rest")
+        hubs_each *= 4
+    return found
 
 
 def classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` per row of ``docs`` (doc_id, text)."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = docs.where("doc_id is not null")
-    sketches = materialized(known.mapInArrow(_sketches, "doc_id long, s1 long, s2 long, bands array<long>"), "sketches")
+    sketches = materialized(known.mapInArrow(_sketches, "doc_id long, s1 long, s2 long, n long, bands array<long>"), "sketches")
     firsts = sketches.groupBy("s1", "s2").agg(F.min("doc_id").alias("first"))
     copies = sketches.select("doc_id", "s1", "s2").join(firsts, ["s1", "s2"]).groupBy("doc_id").agg(F.min("first").alias("first"))
     copies = materialized(copies, "copies")
     alone = copies.where("doc_id = first").select("doc_id")
-    joined = links(known, sketches.select("doc_id", "bands").dropDuplicates(["doc_id"]).join(alone, "doc_id", "left_semi"))
+    joined = links(known, sketches.select("doc_id", "n", "bands").dropDuplicates(["doc_id"]).join(alone, "doc_id", "left_semi"))
     nodes = joined.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     labels = component_labels(nodes, joined)
     named = copies.join(labels, copies["first"] == labels["id"], "left").select("doc_id", F.coalesce("label", "first").alias("class_id"))

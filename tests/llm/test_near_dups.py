@@ -63,6 +63,19 @@ def test_edited_copies_and_odd_texts(spark):
     assert got(spark, {}) == {}
 
 
+def test_many_groups_with_one_template(spark):
+    """Groups share two thirds of their words, so their buckets mix; only members of one group are alike."""
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(10_000)}"
+    form = [word() for _ in range(200)]
+    docs = {}
+    for group in range(40):
+        own = [word() for _ in range(100)]
+        for copy in range(3):
+            docs[group * 3 + copy] = " ".join(form + own[:50] + [word()] * (copy > 0) + own[50:])
+    assert got(spark, docs) == plain(docs)
+
+
 def test_given_documents(spark, data_dir):
     frame = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     docs = {r.doc_id: r.text for r in frame.collect()}
