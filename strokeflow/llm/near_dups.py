@@ -12,8 +12,8 @@ document costs its length plus a constant, not their product (Christiani,
 Signatures are cut into bands. Documents that share a band form a bucket, however
 large, and are compared with its hub: the member that shares most bands with
 others, such as the original of many edited copies. The hub then leaves the bucket.
-While links have not joined all that is left, the next rounds take four times as many
-hubs each, first from the smallest groups, and compare them with all members outside
+While links have not joined all that is left, each next round takes 32 times as many
+hubs, first from the smallest groups, and compare them with all members outside
 their own group. So no bucket is given up, and only one of unlike texts costs more
 than a few comparisons a member. Every link is verified on the whole texts. Exact
 copies take part once.
@@ -150,15 +150,16 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return materialized(two.select("a", "b", "x", "y").mapInArrow(_alike, "a long, b long"), "near-links")
 
 
-def links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Verified links (a, b) that join the near duplicates among ``sketches`` (doc_id, n, bands)."""
+def joined(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``id`` and ``label``, the smallest id of its class, of the linked documents among ``sketches`` (doc_id, n, bands)."""
     part, whole = SIMILAR
     band = sketches.select("doc_id", "n", F.explode("bands").alias("bucket"))
     sizes = band.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     band = materialized(band.join(sizes, "bucket"), "bands")
     fame = band.groupBy("doc_id").agg(F.sum("members").alias("fame"))
     rest = band.select("doc_id", "n", "bucket").join(fame, "doc_id").withColumns({"name": F.col("doc_id"), "peers": F.lit(1).cast("long")})
-    found = asked = sketches.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where(F.lit(False))
+    asked = sketches.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where(F.lit(False))
+    labels = asked.select(F.col("a").alias("id"), F.col("b").alias("label"))
     hubs_each = 1
     while not rest.isEmpty():
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("peers", F.desc("fame"), "doc_id"))
@@ -169,18 +170,16 @@ def links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
         pairs = materialized(pairs.distinct().join(asked, ["a", "b"], "left_anti"), "near-candidates")
         asked = asked.unionByName(pairs)
         if not pairs.isEmpty():
-            found = found.unionByName(_verified(pairs, docs))
-        # a document goes by the most shared one among itself and those it is linked to, so equal names mean one class
-        ends = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        top = ends.join(fame.withColumnRenamed("doc_id", "b"), "b").groupBy(F.col("a").alias("doc_id")).agg(F.max(F.struct("fame", "b")).alias("top"))
+            edges = _verified(pairs, docs).unionByName(labels.select(F.col("id").alias("a"), F.col("label").alias("b")))
+            nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+            labels = materialized(component_labels(nodes, edges), "near-labels")
         rest = rest.drop("name", "peers").join(hubs.select("bucket", F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-        own = F.struct("fame", F.col("doc_id").alias("b"))
-        rest = rest.join(top, "doc_id", "left").withColumn("name", F.greatest(own, "top")["b"]).drop("top")
+        rest = rest.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("name", F.coalesce("label", "doc_id")).drop("label")
         groups = materialized(rest.groupBy("bucket", "name").agg(F.count(F.lit(1)).alias("peers")), "near-names")
         mixed = groups.groupBy("bucket").agg(F.count(F.lit(1)).alias("names")).where("names > 1").select("bucket")
         rest = materialized(rest.join(groups.join(mixed, "bucket", "left_semi"), ["bucket", "name"]), "near-rest")
-        hubs_each *= 4
-    return found
+        hubs_each *= 32
+    return labels
 
 
 def classes(docs: DataFrame) -> DataFrame:
@@ -192,9 +191,7 @@ def classes(docs: DataFrame) -> DataFrame:
     copies = sketches.select("doc_id", "s1", "s2").join(firsts, ["s1", "s2"]).groupBy("doc_id").agg(F.min("first").alias("first"))
     copies = materialized(copies, "copies")
     alone = copies.where("doc_id = first").select("doc_id")
-    joined = links(known, sketches.select("doc_id", "n", "bands").dropDuplicates(["doc_id"]).join(alone, "doc_id", "left_semi"))
-    nodes = joined.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    labels = component_labels(nodes, joined)
+    labels = joined(known, sketches.select("doc_id", "n", "bands").dropDuplicates(["doc_id"]).join(alone, "doc_id", "left_semi"))
     named = copies.join(labels, copies["first"] == labels["id"], "left").select("doc_id", F.coalesce("label", "first").alias("class_id"))
     return docs.select("doc_id").join(named, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
