@@ -12,11 +12,13 @@ document costs its length plus a constant, not their product (Christiani,
 Signatures are cut into bands. Documents that share a band form a bucket, however
 large, and are compared with its hub: the member that shares most bands with
 others, such as the original of many edited copies. The hub then leaves the bucket.
-While links have not joined all that is left, each next round takes 32 times as many
-hubs, first from the smallest groups, and compare them with all members outside
-their own group. So no bucket is given up, and only one of unlike texts costs more
-than a few comparisons a member. Every link is verified on the whole texts. Exact
-copies take part once.
+Documents whose buckets still hold several classes are dealt out anew, by their
+rarest shingles: two that are similar enough share one so early in that order that
+enough others can follow it, while unlike texts with one template share only common
+ones. In these smaller buckets each round takes 32 times as many hubs, first from the
+smallest classes, until links have joined all that is left or all were compared. So
+no bucket is given up. Every link is verified on the whole texts. Exact copies take
+part once.
 
 Classes are the connected components of the links; the smallest id names a class.
 Documents without words and null ids are alone in their class. Repeated rows get
@@ -25,10 +27,11 @@ equal answers. Other columns are not read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +43,8 @@ SHINGLE = 5
 #: Two documents are linked from this similarity on, as a fraction.
 SIMILAR = (4, 5)
 BANDS, ROWS = 24, 5
+#: Bins in which cells are counted to tell rare ones from common ones.
+BINS = 1 << 16
 
 
 def cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,43 +146,99 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep, pa.bool_())) for k in (0, 1)], names=["a", "b"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's cells fall in each bin."""
+    total = np.zeros(BINS, np.int64)
+    for batch in batches:
+        for cells_of in batch.column(1):
+            total += np.bincount(np.frombuffer(cells_of.as_buffer(), np.uint32) % BINS, minlength=BINS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bin", "cells"])
+
+
+def _rarest(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The cells of each document of which a similar one has at least one, and how many cells are left from each on."""
+    part, whole = SIMILAR
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, sizes = [], pc.binary_length(batch.column(1)).to_numpy().astype(np.int64) // 4
+            for value in batch.column(1):
+                cell = np.frombuffer(value.as_buffer(), np.uint32)
+                firsts.append(cell[np.lexsort((cell, common[cell % BINS]))][: len(cell) + 1 + -part * len(cell) // whole])
+            n = np.array([len(x) for x in firsts], np.int64)
+            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            size = np.repeat(sizes, n)
+            columns = [np.repeat(batch.column(0).to_numpy(), n), size, np.concatenate([*firsts, []]).astype(np.int64), size - place]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "n", "bucket", "left"])
+
+    return run
+
+
+def _by_rare_cells(sets: DataFrame) -> DataFrame:
+    """``sets`` (doc_id, cells) dealt into buckets by their rarest cells.
+
+    Any fixed order of cells gives right buckets, so it is enough to know roughly how
+    common a cell is: cells are counted in a fixed number of bins.
+    """
+    common = np.zeros(BINS, np.int64)
+    for row in sets.mapInArrow(_bins, "bin long, cells long").groupBy("bin").agg(F.sum("cells").alias("cells")).collect():
+        common[row.bin] = row.cells
+    return sets.mapInArrow(_rarest(common), "doc_id long, n long, bucket long, left long")
+
+
+def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return materialized(docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, cells binary"), "shingle-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of ``pairs`` (a, b), those whose whole texts are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialized(docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, cells binary"), "shingle-sets")
     one = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("cells").alias("x")), "a")
     two = one.join(sets.select(F.col("doc_id").alias("b"), F.col("cells").alias("y")), "b")
     return materialized(two.select("a", "b", "x", "y").mapInArrow(_alike, "a long, b long"), "near-links")
 
 
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that hold several classes, with their class (``name``) and its size there (``peers``)."""
+    named = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("name", F.coalesce("label", "doc_id")).drop("label")
+    groups = materialized(named.groupBy("bucket", "name").agg(F.count(F.lit(1)).alias("peers")), "near-names")
+    mixed = groups.groupBy("bucket").agg(F.count(F.lit(1)).alias("names")).where("names > 1").select("bucket")
+    return materialized(named.join(groups.join(mixed, "bucket", "left_semi"), ["bucket", "name"]), "near-rest")
+
+
 def joined(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """``id`` and ``label``, the smallest id of its class, of the linked documents among ``sketches`` (doc_id, n, bands)."""
     part, whole = SIMILAR
     band = sketches.select("doc_id", "n", F.explode("bands").alias("bucket"))
     sizes = band.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     band = materialized(band.join(sizes, "bucket"), "bands")
-    fame = band.groupBy("doc_id").agg(F.sum("members").alias("fame"))
-    rest = band.select("doc_id", "n", "bucket").join(fame, "doc_id").withColumns({"name": F.col("doc_id"), "peers": F.lit(1).cast("long")})
+    fame = materialized(band.groupBy("doc_id").agg(F.sum("members").alias("fame")), "near-fame")
+    rest = band.select("doc_id", "n", "bucket", F.col("n").alias("left")).join(fame, "doc_id").withColumns({"name": F.col("doc_id"), "peers": F.lit(1).cast("long")})
     asked = sketches.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where(F.lit(False))
     labels = asked.select(F.col("a").alias("id"), F.col("b").alias("label"))
-    hubs_each = 1
+    hubs_each, sets = 1, None
     while not rest.isEmpty():
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("peers", F.desc("fame"), "doc_id"))
         hubs = rest.withColumn("turn", turn).where(F.col("turn") <= hubs_each)
-        hubs = materialized(hubs.select("bucket", F.col("doc_id").alias("hub"), F.col("name").alias("hub_name"), F.col("n").alias("hub_n")), "near-hubs")
-        near = (F.col("name") != F.col("hub_name")) & (whole * F.least("n", "hub_n") >= part * F.greatest("n", "hub_n"))
-        pairs = rest.join(hubs, "bucket").where(near).select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+        hubs = materialized(hubs.select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("doc_id", "name", "n", "left"))), "near-hubs")
+        # what two documents can share is at most what is left from this bucket's cell on
+        near = (F.col("name") != F.col("hub_name")) & ((part + whole) * F.least("left", "hub_left") >= part * (F.col("n") + F.col("hub_n")))
+        pairs = rest.join(hubs, "bucket").where(near).select(F.least("doc_id", "hub_doc_id").alias("a"), F.greatest("doc_id", "hub_doc_id").alias("b"))
         pairs = materialized(pairs.distinct().join(asked, ["a", "b"], "left_anti"), "near-candidates")
         asked = asked.unionByName(pairs)
         if not pairs.isEmpty():
-            edges = _verified(pairs, docs).unionByName(labels.select(F.col("id").alias("a"), F.col("label").alias("b")))
-            nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-            labels = materialized(component_labels(nodes, edges), "near-labels")
-        rest = rest.drop("name", "peers").join(hubs.select("bucket", F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-        rest = rest.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("name", F.coalesce("label", "doc_id")).drop("label")
-        groups = materialized(rest.groupBy("bucket", "name").agg(F.count(F.lit(1)).alias("peers")), "near-names")
-        mixed = groups.groupBy("bucket").agg(F.count(F.lit(1)).alias("names")).where("names > 1").select("bucket")
-        rest = materialized(rest.join(groups.join(mixed, "bucket", "left_semi"), ["bucket", "name"]), "near-rest")
+            ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+            links = _verified(pairs, _shingle_sets(docs, ids) if sets is None else sets)
+            if not links.isEmpty():
+                edges = links.unionByName(labels.select(F.col("id").alias("a"), F.col("label").alias("b")))
+                nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+                labels = materialized(component_labels(nodes, edges), "near-labels")
+        rest = rest.drop("name", "peers").join(hubs.select("bucket", F.col("hub_doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
+        if sets is None:
+            # the hubs of this round may still be like members of other buckets
+            sets = _shingle_sets(docs, _unsettled(rest, labels).select("doc_id").distinct())
+            rest = _by_rare_cells(sets).join(fame, "doc_id")
+        rest = _unsettled(rest, labels)
         hubs_each *= 32
     return labels
 
