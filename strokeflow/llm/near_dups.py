@@ -45,6 +45,8 @@ SIMILAR = (4, 5)
 BANDS, ROWS = 24, 5
 #: Bins in which cells are counted to tell rare ones from common ones.
 BINS = 1 << 16
+#: Size of the bitmap that tells tasks which documents to compare.
+BITS = 1 << 24
 
 
 def cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,12 +123,19 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([block.column(0).filter(pa.array(full)), pa.array(same[0][full]), pa.array(same[1][full]), pa.array(counts[full]), out], names=["doc_id", "s1", "s2", "n", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        cell, counts = cells(block.column(1))
-        small = (cell >> np.uint64(32)).astype(np.uint32)
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        yield pa.RecordBatch.from_arrays([block.column(0), pa.array([np.sort(small[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], names=["doc_id", "cells"])
+def _sets(asked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The sorted cells of the texts whose bit in ``asked`` is set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column(2).to_numpy()
+            for block in blocks([batch.filter(pa.array((asked[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)))]):
+                cell, counts = cells(block.column(1))
+                small = (cell >> np.uint64(32)).astype(np.uint32)
+                ends = np.concatenate([[0], np.cumsum(counts)])
+                yield pa.RecordBatch.from_arrays([block.column(0), pa.array([np.sort(small[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], names=["doc_id", "cells"])
+
+    return run
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,11 +193,26 @@ def _by_rare_cells(sets: DataFrame) -> DataFrame:
     common = np.zeros(BINS, np.int64)
     for row in sets.mapInArrow(_bins, "bin long, cells long").groupBy("bin").agg(F.sum("cells").alias("cells")).collect():
         common[row.bin] = row.cells
-    return sets.mapInArrow(_rarest(common), "doc_id long, n long, bucket long, left long")
+    members = materialized(sets.mapInArrow(_rarest(common), "doc_id long, n long, bucket long, left long"), "rare-cells")
+    # of buckets with the same members, the one whose cell comes first finds all that the others do
+    who = members.groupBy("bucket").agg(F.bit_xor(F.xxhash64("doc_id")).alias("who"), F.count(F.lit(1)).alias("size"), F.sum("left").alias("room"))
+    first = who.where("size > 1").groupBy("who", "size").agg(F.max_by("bucket", "room").alias("bucket"))
+    return members.join(first.select("bucket"), "bucket")
 
 
 def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return materialized(docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, cells binary"), "shingle-sets")
+    """The cells of the documents in ``ids``, and of a few others.
+
+    Tasks get the ids as a bitmap of their hashes, which has the same size for any
+    number of them, so no text is moved. When most bits are set, more others come along.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+    asked = np.zeros(BITS // 8, np.uint8)
+    number = F.lit(1) + bit  # Spark counts from 1 to give each bitmap 32,768 numbers
+    maps = ids.groupBy(F.bitmap_bucket_number(number).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    for row in maps.collect():
+        asked[(row["at"] - 1) * 4096 : row["at"] * 4096] = np.frombuffer(row["bits"], np.uint8)
+    return materialized(docs.withColumn("bit", bit).mapInArrow(_sets(asked), "doc_id long, cells binary"), "shingle-sets")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -216,7 +240,8 @@ def joined(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     rest = band.select("doc_id", "n", "bucket", F.col("n").alias("left")).join(fame, "doc_id").withColumns({"name": F.col("doc_id"), "peers": F.lit(1).cast("long")})
     asked = sketches.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where(F.lit(False))
     labels = asked.select(F.col("a").alias("id"), F.col("b").alias("label"))
-    hubs_each, sets = 1, None
+    sets = _shingle_sets(docs, fame)
+    hubs_each = 1
     while not rest.isEmpty():
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("peers", F.desc("fame"), "doc_id"))
         hubs = rest.withColumn("turn", turn).where(F.col("turn") <= hubs_each)
@@ -227,17 +252,15 @@ def joined(docs: DataFrame, sketches: DataFrame) -> DataFrame:
         pairs = materialized(pairs.distinct().join(asked, ["a", "b"], "left_anti"), "near-candidates")
         asked = asked.unionByName(pairs)
         if not pairs.isEmpty():
-            ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            links = _verified(pairs, _shingle_sets(docs, ids) if sets is None else sets)
+            links = _verified(pairs, sets)
             if not links.isEmpty():
                 edges = links.unionByName(labels.select(F.col("id").alias("a"), F.col("label").alias("b")))
                 nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
                 labels = materialized(component_labels(nodes, edges), "near-labels")
         rest = rest.drop("name", "peers").join(hubs.select("bucket", F.col("hub_doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-        if sets is None:
-            # the hubs of this round may still be like members of other buckets
-            sets = _shingle_sets(docs, _unsettled(rest, labels).select("doc_id").distinct())
-            rest = _by_rare_cells(sets).join(fame, "doc_id")
+        if hubs_each == 1:
+            open_ids = _unsettled(rest, labels).select("doc_id").distinct()
+            rest = _by_rare_cells(sets.join(open_ids, "doc_id", "left_semi")).join(fame, "doc_id")
         rest = _unsettled(rest, labels)
         hubs_each *= 32
     return labels
