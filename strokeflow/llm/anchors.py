@@ -37,11 +37,11 @@ def runs(gram: np.ndarray, counts: np.ndarray, window: int, size: int) -> tuple[
     """
     place = np.arange(len(gram), dtype=np.uint64)
     least, wide, width = (gram >> _PLACE << _PLACE) | place, 1, window - size + 1
-    while wide < width:
+    n = np.maximum(counts - window + 1, 0)
+    while wide < width and n.any():  # without a whole window in any text there are no runs
         step = min(wide, width - wide)
         least = np.minimum(least[: len(least) - step], least[step:])
         wide += step
-    n = np.maximum(counts - window + 1, 0)
     begin = np.cumsum(counts) - counts
     start = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
     text = np.repeat(np.arange(len(counts)), n)

@@ -44,6 +44,12 @@ def test_odd_texts(spark):
     check(spark, {})
 
 
+def test_one_short_text_to_a_partition(spark):
+    docs = {n: " ".join(f"w{k}" for k in range(n)) for n in range(1, 26)}
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(list(docs.items()), len(docs)), "doc_id long, text string")
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in R.without_repeats(frame).collect()} == plain(docs)
+
+
 def test_given_documents(spark, data_dir):
     for scale in ("odd", "sf0.01"):
         frame = spark.read.parquet(os.path.join(data_dir, scale, "documents.parquet"))
