@@ -9,11 +9,16 @@ Most anchors occur once, and then their windows do too. One pass counts anchors;
 only runs around repeated ones are cut out of the texts and sent, by anchor, to a
 task that finds the repeated windows among them. Equal pieces arrive side by side,
 so a group of copies takes the memory of one, however large it is.
+
+Around a very frequent anchor, such as one in a licence text, there can be more
+different pieces than a task can hold. Its windows are sent one by one instead, each
+as a digest and by that digest: equal ones meet, and nothing else has to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,12 @@ PIECES = f"{RUNS}, piece binary"
 REPEATS = "doc_id long, first int, n int"
 #: Distinct pieces that a task compares at a time, if no single anchor has more.
 TOGETHER = 16_000
+#: Runs that an anchor has at most if its pieces are to be compared in one task.
+FREQUENT = 20_000
+#: Stands for ``lead`` in runs and windows of more frequent anchors.
+SINGLY = -1
+#: Places of copies that a task lists at a time.
+LISTED = 500_000
 #: Places take this many bits beside the hash that anchors are chosen by.
 _PLACE = np.uint64(31)
 
@@ -73,8 +84,8 @@ def repeated_windows(
     ``compare`` the repeated windows of pieces that come in order of anchor and content (``REPEATS``).
     """
     found = docs.where("doc_id is not null").mapInArrow(find, RUNS)
-    often = found.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key")
-    shared = found.join(often, "key", "left_semi")
+    often = found.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key", (F.col("times") > FREQUENT).alias("frequent"))
+    shared = found.join(often, "key").withColumn("lead", F.when(F.col("frequent"), SINGLY).otherwise(F.col("lead")))
     by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "n", "lead")).alias("runs"))
     pieces = docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(cut, PIECES)
     sorted_ = pieces.repartition("key").withColumn("same", F.xxhash64("piece")).sortWithinPartitions("key", "same", "doc_id", "first")
@@ -84,7 +95,7 @@ def repeated_windows(
 
 
 def cut_pieces(batches: Batches, items: Callable[[str], tuple[int, Callable[[int, int], bytes]]], window: int) -> Batches:
-    """The piece of each run; ``items`` gives a text's length in items and a function that slices it."""
+    """The piece of each run, or its windows ``SINGLY``; ``items`` gives a text's length in items and a function that slices it."""
     for batch in batches:
         rows: list[tuple] = []
         for doc, text, found in zip(*(batch.column(k) for k in range(3))):
@@ -93,11 +104,17 @@ def cut_pieces(batches: Batches, items: Callable[[str], tuple[int, Callable[[int
             length, part = items(text.as_py())
             for r in {tuple(r.values()) for r in found.as_py()}:
                 key, first, n, lead = r
-                if first + n + window - 1 <= length:
+                if first + n + window - 1 > length:
+                    continue
+                if lead == SINGLY:
+                    for k in range(first, first + n):
+                        digest = blake2b(part(k, k + window), digest_size=16).digest()
+                        rows.append((int.from_bytes(digest[:8], "little", signed=True), doc.as_py(), k, 1, SINGLY, digest[8:]))
+                else:
                     rows.append((key, doc.as_py(), first, n, lead, part(first, first + n + window - 1)))
-            if len(rows) > 20_000:
-                yield _pieces(rows)
-                rows = []
+                if len(rows) > 20_000:
+                    yield _pieces(rows)
+                    rows = []
         if rows:
             yield _pieces(rows)
 
@@ -110,26 +127,29 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
 def distinct_pieces(batches: Batches, both: bool) -> Iterator[tuple[list[tuple], list[tuple[int, int, int]]]]:
     """Groups of distinct pieces (doc_id, first, n, lead, piece), whole anchors at a time, and the windows of all further copies.
 
-    With ``both``, the windows of a piece that has copies are listed too.
+    With ``both``, the windows of a piece that has copies are listed too. Windows that came ``SINGLY`` are only ever copies.
     """
     firsts: list[tuple] = []
     copies: list[tuple[int, int, int]] = []
-    last, place, listed = None, None, False
+    last, place, own, listed = None, None, None, False
     for batch in batches:
         key, same, doc, first, n, lead = (batch.column(k).to_numpy().tolist() for k in range(6))
         for i in range(batch.num_rows):
             if (key[i], same[i]) != last:
-                if len(firsts) >= TOGETHER and key[i] != last[0] or len(copies) >= 500_000:
-                    ready = firsts if key[i] != last[0] else []
-                    yield ready, copies
-                    firsts, copies = ([] if ready else firsts), []
-                last, listed = (key[i], same[i]), False
-                firsts.append((doc[i], first[i], n[i], lead[i], batch.column(6)[i].as_py()))
+                if len(firsts) >= TOGETHER and key[i] != last[0]:
+                    yield firsts, copies
+                    firsts, copies = [], []
+                last, own, listed = (key[i], same[i]), (doc[i], first[i], n[i]), False
+                if lead[i] != SINGLY:
+                    firsts.append((*own, lead[i], batch.column(6)[i].as_py()))
             elif (doc[i], first[i]) != place:  # else a repeated row
                 copies.append((doc[i], first[i], n[i]))
                 if both and not listed:
-                    copies.append(firsts[-1][:3])
+                    copies.append(own)
                     listed = True
+                if len(copies) >= LISTED:
+                    yield [], copies
+                    copies = []
             place = (doc[i], first[i])
     yield firsts, copies
 
