@@ -2,9 +2,12 @@
 
 The features are rates that mean the same in any text: insults per word, insults
 close to a second-person pronoun, insults that show only after look-alike
-characters are put back, capitals, and exclamation marks. The trees learn from
-three quarters of the labelled rows; an isotonic regression on the last quarter
-turns their scores into probabilities.
+characters are put back, capitals, and exclamation marks. The listed insults are
+English; for all other languages, and for insults not listed, words that are far
+more frequent in toxic than in clean labelled texts are learned and counted too. So
+a language is covered as far as the labels hold toxic texts in it. Words and trees
+are learned from three quarters of the labelled rows; an isotonic regression on the
+last quarter turns the trees' scores into probabilities.
 
 Labels join the texts by ``doc_id``; neither the id nor any other column is a
 feature. Null texts count as empty and get the score of a text without insults.
@@ -14,6 +17,7 @@ is the share of toxic labels, or 0 if there are none.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -29,6 +33,11 @@ from strokeflow.session import materialized
 #: Labelled rows that a model is fitted on at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 
+#: A learned word is in so many different toxic texts at least, and in so many times the share of them that it has of clean texts.
+LEAST_TEXTS, TIMES = 3, 10
+#: Learned words at most, the most frequent first.
+LEARNED_WORDS = 5_000
+
 #: Common insults.
 INSULTS = (
     "idiot", "moron", "imbecile", "stupid", "dumb", "dumbass", "fool", "loser", "clown", "trash", "garbage", "scum", "filth", "vermin",
@@ -43,11 +52,26 @@ _INSULT = r"\b(?:" + "|".join(INSULTS) + r")s?\b"
 _YOU = r"\b(?:" + "|".join(SECOND_PERSON) + r")\b"
 _NEAR = rf"{_YOU}\W+(?:\w+\W+){{0,4}}?{_INSULT}|{_INSULT}\W+(?:\w+\W+){{0,4}}?{_YOU}"
 _MASKED = r"[a-z][@4310!5$7*][a-z@4310!5$7*]*[a-z]"
-FEATURES = ("insults", "insult_rate", "near_you", "masked_rate", "masked_insults", "capitals", "marks", "words")
+FEATURES = ("insults", "insult_rate", "near_you", "masked_rate", "masked_insults", "capitals", "marks", "words", "learned", "learned_rate")
+
+
+def _words(low: Column) -> Column:
+    return F.split(low, r"[^\p{L}\p{M}\p{N}]+")
+
 
+def learned_words(texts: DataFrame) -> list[str]:
+    """The words that tell toxic from clean ``texts`` (text, toxic); copies of a text count once."""
+    low = F.lower(F.coalesce("text", F.lit("")))
+    known = texts.select(low.alias("low"), "toxic").dropDuplicates()
+    toxic, clean = known.agg(F.coalesce(F.sum("toxic"), F.lit(0.0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0.0))).first()
+    words = known.select("toxic", F.explode(F.array_distinct(_words(F.col("low")))).alias("word")).where("word != ''")
+    seen = words.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+    telling = seen.where((F.col("t") >= LEAST_TEXTS) & (F.col("t") * (clean + 1) >= TIMES * toxic * (F.col("c") + 1)))
+    return [r.word for r in telling.orderBy(F.desc("t"), "c", "word").limit(LEARNED_WORDS).collect()]
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the features of each text."""
+
+def with_features(docs: DataFrame, learned: Sequence[str] = ()) -> DataFrame:
+    """``doc_id`` and the features of each text; ``learned`` has the words that count beside the listed insults."""
     text = F.coalesce(F.col("text"), F.lit(""))
     count = lambda of, pattern: F.regexp_count(of, F.lit(pattern)).cast("double")
     low = F.lower(text)
@@ -59,6 +83,7 @@ def with_features(docs: DataFrame) -> DataFrame:
         count(low, _MASKED).alias("_masked"),
         count(text, r"\p{Lu}").alias("_capitals"),
         count(text, "[!?]").alias("_marks"),
+        (F.size(F.filter(_words(low), lambda w: w.isin(*learned))) if learned else F.lit(0)).cast("double").alias("_learned"),
     )
     plain = F.translate("_low", LOOKALIKES, LETTERS)
     return counted.select(
@@ -71,6 +96,8 @@ def with_features(docs: DataFrame) -> DataFrame:
         (F.col("_capitals") / F.col("_chars")).alias("capitals"),
         (F.col("_marks") / F.col("_chars")).alias("marks"),
         F.log1p("n").alias("words"),
+        F.log1p("_learned").alias("learned"),
+        (F.col("_learned") / F.col("n")).alias("learned_rate"),
     )
 
 
@@ -83,12 +110,13 @@ class Model:
     trees: GBTClassificationModel | None
     calibration: IsotonicRegressionModel | None
     base: float
+    learned: tuple[str, ...] = ()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability of a toxic label, per row of ``docs``."""
         if self.trees is None or self.calibration is None:
             return docs.select("doc_id", F.lit(self.base).alias("score"))
-        raw = self.trees.transform(_vector(with_features(docs))).select("doc_id", vector_to_array("probability")[1].alias("p"))
+        raw = self.trees.transform(_vector(with_features(docs, self.learned))).select("doc_id", vector_to_array("probability")[1].alias("p"))
         steps = self.calibration.setFeaturesCol("p").setPredictionCol("q").transform(raw)
         # the steps of the calibration are flat: a trace of the trees' own score keeps order inside one
         return steps.select("doc_id", (F.col("q") * 0.999 + F.col("p") * 0.001).alias("score"))
@@ -98,16 +126,18 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """A model from up to ``rows`` labelled documents; ``labels`` has ``doc_id`` and ``toxic``."""
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("double").alias("toxic"))
     chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    data = materialized(with_features(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")).join(chosen, "doc_id"), "toxicity-training")
-    base, classes = data.agg(F.coalesce(F.avg("toxic"), F.lit(0.0)), F.countDistinct("toxic")).first()
     part = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4))
+    texts = materialized(docs.select("doc_id", "text").join(chosen, "doc_id"), "toxicity-texts")
+    learned = tuple(learned_words(texts.where(part > 0)))
+    data = materialized(with_features(texts, learned).join(texts.select("doc_id", "toxic").dropDuplicates(), "doc_id"), "toxicity-training")
+    base, classes = data.agg(F.coalesce(F.avg("toxic"), F.lit(0.0)), F.countDistinct("toxic")).first()
     trained, rest = (_vector(data.where(c)) for c in (part > 0, part == 0))
     if classes < 2 or min(x.select("toxic").distinct().count() for x in (trained, rest)) < 2:
         return Model(None, None, base)
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=5, seed=1).fit(trained)
     held = trees.transform(rest).select("toxic", vector_to_array("probability")[1].alias("p"))
     calibration = IsotonicRegression(labelCol="toxic", featuresCol="p").fit(held)
-    return Model(trees, calibration, base)
+    return Model(trees, calibration, base, learned)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -20,6 +20,15 @@ def test_held_out_accuracy(spark, data_dir):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_recall_in_every_language(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.1")
+    toxic = spark.read.parquet(f"{tables}/labels.parquet").where("toxic = 1").select("doc_id")
+    spoken = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang").join(toxic, "doc_id")
+    found = T.toxicity_scores(spark, tables).where("held_out").join(spoken, "doc_id").groupBy("lang").agg(F.avg("predicted").alias("recall")).collect()
+    recall = {r.lang: r.recall for r in found}
+    assert recall.keys() == {"de", "en", "es", "fr"} and min(recall.values()) > 0.8, recall
+
+
 def test_odd_rows(spark):
     #: Texts made up for the test.
     texts = [None, "", "!", "you are a st*pid 1diot", "word " * 50_000, "same", "same"]
