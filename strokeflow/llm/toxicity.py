@@ -52,6 +52,10 @@ _INSULT = r"\b(?:" + "|".join(INSULTS) + r")s?\b"
 _YOU = r"\b(?:" + "|".join(SECOND_PERSON) + r")\b"
 _NEAR = rf"{_YOU}\W+(?:\w+\W+){{0,4}}?{_INSULT}|{_INSULT}\W+(?:\w+\W+){{0,4}}?{_YOU}"
 _MASKED = r"[a-z][@4310!5$7*][a-z@4310!5$7*]*[a-z]"
+#: A look-alike beside a letter: without one, no insult is disguised.
+_DISGUISED = r"[@4310!5$7*][a-z]|[a-z][@43105$7*]"
+#: Insults of four letters or more with any letters between the first and the last starred out.
+_STARRED = r"\b(?:" + "|".join(w[0] + "".join(f"[{c}*]" for c in w[1:-1]) + w[-1] for w in INSULTS if len(w) > 3) + r")s?\b"
 FEATURES = ("insults", "insult_rate", "near_you", "masked_rate", "masked_insults", "capitals", "marks", "words", "learned", "learned_rate")
 
 
@@ -85,14 +89,16 @@ def with_features(docs: DataFrame, learned: Sequence[str] = ()) -> DataFrame:
         count(text, "[!?]").alias("_marks"),
         (F.size(F.filter(_words(low), lambda w: w.isin(*learned))) if learned else F.lit(0)).cast("double").alias("_learned"),
     )
-    plain = F.translate("_low", LOOKALIKES, LETTERS)
+    # an exclamation mark after a word ends it; elsewhere it can be a letter
+    plain = F.translate(F.regexp_replace("_low", r"!+(?![a-z@4310!5$7*])", " "), LOOKALIKES, LETTERS)
+    hidden = count(plain, f"{_INSULT}|{_STARRED}") - F.col("insults")
     return counted.select(
         "doc_id",
         F.log1p("insults").alias("insults"),
         (F.col("insults") / F.col("n")).alias("insult_rate"),
         F.when(F.col("insults") > 0, count(F.col("_low"), _NEAR)).otherwise(0.0).alias("near_you"),
         (F.col("_masked") / F.col("n")).alias("masked_rate"),
-        F.when(F.col("_masked") > 0, F.greatest(count(plain, _INSULT) - F.col("insults"), F.lit(0.0))).otherwise(0.0).alias("masked_insults"),
+        F.when(F.col("_low").rlike(_DISGUISED), F.greatest(hidden, F.lit(0.0))).otherwise(0.0).alias("masked_insults"),
         (F.col("_capitals") / F.col("_chars")).alias("capitals"),
         (F.col("_marks") / F.col("_chars")).alias("marks"),
         F.log1p("n").alias("words"),

@@ -40,3 +40,11 @@ def test_odd_rows(spark):
     found = {r.doc_id: r for r in T.with_features(docs).collect()}
     assert found[3].masked_insults >= 1 and found[0].insults == 0
     assert T.with_features(docs).where(F.col("words").isNull()).count() == 0
+
+
+def test_disguised_insults(spark):
+    #: Texts made up for the test, with the number of disguised insults in each.
+    texts = {"1diot": 1, "$tupid": 1, "what the f*ck": 1, "an idiot! and an 1diot!": 1, "a m0r0n": 1, "idiot!": 0, "7 days, 3d and r*t": 0, "": 0}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.masked_insults for r in T.with_features(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
