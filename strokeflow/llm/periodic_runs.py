@@ -23,7 +23,6 @@ Null and empty texts have no words and no runs. Repeated rows get equal results.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
