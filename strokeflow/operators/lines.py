@@ -39,21 +39,24 @@ def line_pixels(lines: DataFrame) -> DataFrame:
         "if(_da > 0, least(_n, _size - 1 - _a), least(_n, _a)) as _to",
         "if(_db > 0, greatest(0L, -_b), greatest(0L, _b - _other + 1)) as _least",
         "if(_db > 0, _other - 1 - _b, _b) as _most",
-    ).where("_from <= _to and _least <= _most and _least <= _m")
+    )
     # steps at which the other axis is on the canvas, one too many at each end in case a double is rounded
     steps = reach.selectExpr(
         "*",
         "if(_m = 0, _from, greatest(_from, cast(least(_to + 1D, greatest(0D, floor(_n * (2D * _least - 1) / (2D * _m)) - 1)) as bigint))) as _first",
         "if(_m = 0, _to, cast(least(cast(_to as double), ceil(_n * (2D * _most + 1) / (2D * _m)) + 1) as bigint)) as _last",
-    ).where("_first <= _last")
+        "_from <= _to and _least <= _most and _least <= _m as _seen",
+    )
     # first * m = whole * n + part, multiplied in two halves of 16 bits
     halves = steps.selectExpr("*", "greatest(_n, 1L) as _d", "shiftright(_first, 16) * _m as _high")
     rest = halves.selectExpr("*", "(_high % _d) * 65536 + (_first & 65535L) * _m as _low")
     start = rest.selectExpr("*", "(_high div _d) * 65536 + _low div _d as _whole", "_low % _d as _part")
-    pixels = start.selectExpr("*", "explode(sequence(0L, _last - _first)) as _k").selectExpr(
+    # Lines off the canvas get a null step here, and the filter below hides its terms in coalesce: from a plain
+    # filter or explode Spark derives null checks on each term, and each check repeats all of the above.
+    pixels = start.selectExpr("*", "explode_outer(if(_seen and _first <= _last, sequence(0L, _last - _first), array())) as _k").selectExpr(
         *(f"`{c}`" for c in others), "_steep", "_other", "_a + _da * (_first + _k) as _along", "_b + _db * (_whole + (2 * (_part + _k * _m) + _d) div (2 * _d)) as _across"
     )
-    return pixels.where("_across >= 0 and _across < _other").select(
+    return pixels.where("coalesce(_across >= 0 and _across < _other, false)").select(
         *(F.col(f"`{c}`") for c in others),
         F.when(F.col("_steep"), F.col("_across")).otherwise(F.col("_along")).cast("int").alias("x"),
         F.when(F.col("_steep"), F.col("_along")).otherwise(F.col("_across")).cast("int").alias("y"),
