@@ -17,7 +17,8 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strokeflow.plans import cascade, drawings, log_jobs, strokes
+from strokeflow.plans import capture, cascade, drawings, log_files, log_jobs, pictures, strokes
+from strokeflow.sources.packed import pack_folder
 from strokeflow.sources.point_log import read_point_log_folder
 from strokeflow.sources.text import write_key_value_text, write_text_lines
 
@@ -45,6 +46,10 @@ OTHER_JOBS = [
     "ingest_drawing_messages",
     "curate_pointer_events",
     "drawings_to_point_log",
+    "capture_to_report",
+    "check_point_log",
+    "assemble_pictures",
+    "pack_point_log",
 ]
 
 
@@ -87,6 +92,14 @@ def run(spark: SparkSession, args) -> None:
         strokes.curate_pointer_events_to(spark.read.parquet(args.input), args.output, quarantine)
     elif job == "drawings_to_point_log":
         drawings.append_point_log(drawings.point_log_lines_of(spark.read.parquet(args.input)), args.output)
+    elif job == "capture_to_report":
+        capture.capture_to_report_to(spark.read.parquet(args.input), args.output).orderBy("hour").show(truncate=False)
+    elif job == "check_point_log":
+        log_files.checked_log_of(_lines(spark, args)).write.mode("overwrite").parquet(args.output)
+    elif job == "assemble_pictures":
+        pictures.assemble_pictures_to(spark.read.parquet(args.input), f"{args.output}_strokes").write.mode("overwrite").parquet(args.output)
+    elif job == "pack_point_log":
+        pack_folder(spark, args.input, args.output)
     else:
         raise SystemExit(f"unknown job {job}")
 

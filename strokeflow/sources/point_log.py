@@ -10,6 +10,7 @@ across tasks, which suits a log of one small file per stroke.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,20 +48,30 @@ def _splitter(lf_terminated: bool):
     return split
 
 
+def folder_files(spark: SparkSession, root: str, empty: bool = True) -> DataFrame:
+    """``path`` (relative to ``root``), ``length`` and ``content`` of every file under ``root``.
+
+    Spark gives files without content no task; unless ``empty`` is false, they are added
+    from the listing that it keeps.
+    """
+    prefix = _qualified(spark, root) + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    relative = F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(F.col("path"))
+    full = files.select(relative.alias("path"), "length", "content")
+    if not empty:
+        return full
+    start = len(urlsplit(prefix).path)
+    listed = spark.createDataFrame([(unquote(urlsplit(f).path)[start:],) for f in files.inputFiles()], "path string")
+    rest = listed.join(full.select("path"), "path", "left_anti")
+    return full.unionByName(rest.select("path", F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content")))
+
+
 def read_point_log_folder(spark: SparkSession, root: str, lf_terminated: bool = False) -> DataFrame:
     """Every line of every file under ``root``: path (relative to ``root``),
     byte_offset (of the line's first byte) and line (without its LF).
 
     With ``lf_terminated=False`` an LF separates lines, so a file ending in LF
-    has an empty last line; with ``True`` every line ends with an LF, as text
+    has an empty last line and an empty file has one line; with ``True`` every line ends with an LF, as text
     written by Spark does.
     """
-    prefix = _qualified(spark, root) + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    named = files.select(
-        F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})"))
-        .otherwise(F.col("path"))
-        .alias("path"),
-        "content",
-    )
-    return named.mapInArrow(_splitter(lf_terminated), LOG_LINE_SCHEMA)
+    return folder_files(spark, root, empty=not lf_terminated).select("path", "content").mapInArrow(_splitter(lf_terminated), LOG_LINE_SCHEMA)
