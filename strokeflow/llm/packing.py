@@ -88,6 +88,7 @@ class Words:
         spaced = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
         if not pc.any(pc.match_substring(spaced, "<|")).as_py():  # special tokens are told by their case
             spaced = pc.ascii_lower(spaced)
+        spaced = pc.replace_substring(spaced, "\u0130", "i\u0307")  # in small letters it ends in a mark, which goes with the punctuation after it
         split = pc.split_pattern(pc.replace_substring_regex(spaced, r"(\pL)([.,!?;:])", r"\1 \2"), " ")
         coded = split.flatten().dictionary_encode()
         found = self.encode(coded.dictionary)[coded.indices.to_numpy()]
