@@ -21,19 +21,35 @@ BAD_PART = "bad_part"
 PART_TYPE = "array<struct<ms:bigint,x:int,y:int>>"
 
 
+# Text above this size may be valid and still too large for a VARIANT.
+LARGE_BYTES = 16_000_000
+
+
+def _parsed_large(c: Column, mark: Column) -> Column:
+    """The ``parts`` of a large valid payload, whatever else it holds; null if it is not valid JSON text.
+
+    ``get_json_object`` reads the text as a stream and so has no limit: the mark after the
+    payload is found only if all before it is valid.
+    """
+    valid = F.get_json_object(F.concat(F.lit("["), c, F.lit(',"'), mark, F.lit('"]')), "$[1]") == mark
+    parts = F.coalesce(F.get_json_object(c, "$.parts"), F.lit("null"))
+    small = F.when(parts.startswith("["), parts).otherwise(F.lit("null"))
+    found = F.try_parse_json(F.concat(F.lit('{"parts":'), small, F.lit("}")))
+    too_large = F.raise_error(F.lit("the parts of a message are too large to be decoded")).cast("variant")
+    return F.when(valid, F.coalesce(found, too_large))
+
+
 def parsed(payload: Column | str = "payload") -> Column:
     """The payload as a VARIANT, or null when it is not valid JSON text.
 
     The parser stops at the end of the first value. So that nothing may follow it,
     the payload is parsed as the first of two elements, the second being its own
-    hash. A payload that fails and is too large for a VARIANT fails the job, since
-    nothing tells whether it is valid.
+    hash. Of a payload that is too large for a VARIANT only the parts are kept.
     """
     c = F.col(payload) if isinstance(payload, str) else payload
     mark = F.sha2(c.cast("binary"), 256)
     pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), mark, F.lit('"]')))
-    too_large = F.raise_error(F.lit("a message payload of over 100 MB cannot be decoded")).cast("variant")
-    return F.when(pair.isNull() & (F.octet_length(c) > 100_000_000), too_large).when(
+    return F.when(pair.isNull() & (F.octet_length(c) > LARGE_BYTES), _parsed_large(c, mark)).when(
         F.try_variant_get(pair, "$[1]", "string") == mark, F.variant_get(pair, "$[0]", "variant")
     )
 

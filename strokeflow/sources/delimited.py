@@ -8,14 +8,18 @@ each file in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Timestamps as ISO-8601 UTC text with microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Written for null, so that empty text stays text.
-NULL = "\x00null"
+# Written for null, so that empty text stays text. Texts that begin with MARK get another one.
+MARK = "\x00"
+NULL = f"{MARK}null"
 
 
 def _options(sep: str, header: bool) -> dict[str, str]:
@@ -33,9 +37,14 @@ def _options(sep: str, header: bool) -> dict[str, str]:
     }
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*(change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in df.schema))
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "errorifexists") -> None:
     """Writes ``df`` as delimited text, one line per row, with an optional header."""
-    df.write.mode(mode).options(**_options(sep, header)).csv(path)
+    marked = _texts(df, lambda c: F.when(c.startswith(MARK), F.concat(F.lit(MARK), c)).otherwise(c))
+    marked.write.mode(mode).options(**_options(sep, header)).csv(path)
 
 
 def scan_delimited(
@@ -51,7 +60,7 @@ def scan_delimited(
     With ``header`` the first line of each file is skipped; without it every
     line is data.
     """
-    return (
+    rows = (
         spark.read.schema(schema)
         .options(**_options(sep, header))
         .option("mode", "FAILFAST")
@@ -59,6 +68,7 @@ def scan_delimited(
         .option("enforceSchema", "true")
         .csv(path)
     )
+    return _texts(rows, lambda c: F.when(c.startswith(MARK), F.substring(c, 2, 2**31 - 1)).otherwise(c))
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True, multi_line: bool = False) -> DataFrame:

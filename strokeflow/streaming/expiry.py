@@ -3,15 +3,17 @@
 The pencil emits a stroke only on release, so a client that stops sending
 events mid-stroke (closed tab, lost connection) leaves a stroke that never
 appears. This job keeps, per client, only the currently open stroke in
-checkpointed state. Events are applied in seq order within each batch by the
-pencil rules; a release or a new press replaces the open stroke. A repeated
-event, or one with a seq below the last applied one, is skipped. When no event
-of the client has been received for ``idle`` (event time on ``received_at``,
-behind a watermark), the open stroke is emitted as it stands, its points
-numbered from 0, and the state is dropped.
-
-The state per client is one stroke, so it stays small however long a client
-stays connected.
+checkpointed state. Events are applied in seq order by the pencil rules; a
+release or a new press replaces the open stroke. A repeated event, or one with a
+seq below the last applied one, is skipped.
+
+An open stroke is emitted as it stands, its points numbered from 0, once nothing of its
+client was received for ``idle``: either the next event tells so by its ``received_at``,
+or the watermark does. So the strokes do not depend on how events are cut into
+batches, as long as those of a client arrive in seq order.
+
+The state per client is one stroke and the last seq, so it stays small however long
+a client stays connected.
 """
 
 from __future__ import annotations
@@ -19,8 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strokeflow.functions.pointer import DOWN, MOVE, UP, normalized_kind, unusable_reason
@@ -32,9 +33,15 @@ OPEN_STROKE_STATE = (
 )
 
 
-def _apply_events(stroke, events: pd.DataFrame):
-    """The open stroke after applying events in seq order; None when none is open."""
-    for kind, seq, ms, x, y in events[["kind", "seq", "ms", "x", "y"]].itertuples(index=False):
+def _apply_events(stroke, seen: int | None, events: pd.DataFrame, idle_ms: int):
+    """The open stroke (None when none is), the latest arrival and the expired strokes after applying events in seq order."""
+    expired = []
+    arrived = events["received_at"].astype("datetime64[ms]").astype("int64")
+    for kind, seq, ms, x, y, at in zip(*(events[c] for c in ["kind", "seq", "ms", "x", "y"]), arrived):
+        if stroke is not None and at - seen > idle_ms:
+            expired.append(stroke)
+            stroke = None
+        seen = int(at) if seen is None else max(seen, int(at))
         if kind == DOWN:
             stroke = (int(seq), [int(ms)], [int(x)], [int(y)])
         elif kind == MOVE and stroke is not None:
@@ -43,7 +50,13 @@ def _apply_events(stroke, events: pd.DataFrame):
             stroke[3].append(int(y))
         elif kind == UP:
             stroke = None
-    return stroke
+    return stroke, seen, expired
+
+
+def _points(client: int, strokes: list) -> pd.DataFrame:
+    """The rows of expired strokes."""
+    rows = [(client, seq, k, *point) for seq, ms, xs, ys in strokes for k, point in enumerate(zip(ms, xs, ys))]
+    return pd.DataFrame(rows, columns=["client_id", "stroke_seq", "part_no", "ms", "x", "y"])
 
 
 def expire_open_strokes(events: DataFrame, idle_ms: int = 30 * 60 * 1000, delay: str = "10 minutes") -> DataFrame:
@@ -61,40 +74,24 @@ def expire_open_strokes(events: DataFrame, idle_ms: int = 30 * 60 * 1000, delay:
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         client = int(key[0])
-        if state.hasTimedOut:
-            if state.exists:
-                seq, ms, xs, ys, _, _ = state.get
-                state.remove()
-                yield pd.DataFrame(
-                    {
-                        "client_id": [client] * len(ms),
-                        "stroke_seq": [seq] * len(ms),
-                        "part_no": list(range(len(ms))),
-                        "ms": list(ms),
-                        "x": list(xs),
-                        "y": list(ys),
-                    }
-                )
-            return
-        stroke, last_seen, last_seq = None, None, None
+        stroke, seen, last_seq = None, None, None
         if state.exists:
-            seq, ms, xs, ys, last_seen, last_seq = state.get
+            seq, ms, xs, ys, seen, last_seq = state.get
             if seq is not None:
                 stroke = (seq, list(ms), list(xs), list(ys))
-        batch = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-        newest = int(batch["received_at"].max().value // 1_000_000)
-        last_seen = max(newest, last_seen or newest)
-        if last_seq is not None:
-            batch = batch[batch["seq"] > last_seq]
-        stroke = _apply_events(stroke, batch)
-        if len(batch):
-            last_seq = int(batch["seq"].iloc[-1])
-        if stroke is None:
-            state.update((None, [], [], [], last_seen, last_seq))
+        if state.hasTimedOut:
+            stroke, expired = None, [stroke] if stroke else []
         else:
-            state.update((stroke[0], stroke[1], stroke[2], stroke[3], last_seen, last_seq))
-        state.setTimeoutTimestamp(max(last_seen + idle_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({c: [] for c in ["client_id", "stroke_seq", "part_no", "ms", "x", "y"]})
+            batch = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+            if last_seq is not None:
+                batch = batch[batch["seq"] > last_seq]
+            stroke, seen, expired = _apply_events(stroke, seen, batch, idle_ms)
+            if len(batch):
+                last_seq = int(batch["seq"].iloc[-1])
+        state.update((*(stroke or (None, [], [], [])), seen, last_seq))
+        if stroke:
+            state.setTimeoutTimestamp(max(seen + idle_ms, state.getCurrentWatermarkMs() + 1))
+        yield _points(client, expired)
 
     return usable.groupBy("client_id").applyInPandasWithState(
         step, EXPIRED_SCHEMA, OPEN_STROKE_STATE, "append", GroupStateTimeout.EventTimeTimeout
@@ -122,34 +119,3 @@ def expired_strokes_table(spark, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return spark.createDataFrame([], EXPIRED_SCHEMA)
-
-
-def trailing_open_strokes_of(events: DataFrame, idle_ms: int, now_ms: int) -> DataFrame:
-    """Batch twin over a whole event table: each client's last stroke if it is
-    still open and the client's newest event was received before
-    ``now_ms - idle_ms``."""
-    ev = (
-        events.dropDuplicates(["client_id", "seq"])
-        .withColumn("kind", normalized_kind("kind"))
-        .where(unusable_reason().isNull())
-    )
-    per_client = ev.groupBy("client_id").agg(
-        F.max(F.when(F.col("kind") == DOWN, F.col("seq"))).alias("_d"),
-        F.max(F.when(F.col("kind") == UP, F.col("seq"))).alias("_u"),
-        F.max(F.unix_millis("received_at")).alias("_last"),
-    )
-    open_ = per_client.where(
-        F.col("_d").isNotNull()
-        & (F.col("_u").isNull() | (F.col("_u") < F.col("_d")))
-        & (F.col("_last") + F.lit(idle_ms) < F.lit(now_ms))
-    )
-    members = ev.join(open_.select("client_id", "_d"), "client_id").where(F.col("seq") >= F.col("_d"))
-    w = Window.partitionBy("client_id").orderBy("seq")
-    return members.select(
-        "client_id",
-        F.col("_d").alias("stroke_seq"),
-        (F.row_number().over(w) - 1).cast("int").alias("part_no"),
-        "ms",
-        "x",
-        "y",
-    )

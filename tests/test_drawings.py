@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from strokeflow.functions import messages
 from strokeflow.plans import drawings as D
 from tests import brute
 from tests.oracle import assert_same, duck
@@ -83,3 +85,15 @@ def test_ingest_appends_once(spark, data_dir, scratch):
     written = spark.read.option("recursiveFileLookup", "true").text(log)
     assert written.count() == D.ingested_points_of(msgs).count()
     assert spark.read.parquet(bad).count() == D.rejected_messages_of(msgs).count()
+
+
+def test_messages_too_large_for_a_variant(spark):
+    # Payloads made up for the test; small ones must give the same by either way.
+    parts = '"parts":[{"ms":2,"x":1,"y":1},{"ms":1,"x":5,"y":-5}]'
+    texts = {f'{{"more":[1,2],{parts}}}': True, f'{{"more":[1,2],{parts}}}]': False, f'{{"more":[1,2}}],{parts}}}': False, "[1]": True, '{"parts":"x"}': True}
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, payload string")
+    mark = F.sha2("payload", 256)
+    both = rows.select("i", *(F.size(messages.parts_array(v)).alias(n) for n, v in {"small": messages.parsed("payload"), "large": messages._parsed_large(F.col("payload"), mark)}.items()))
+    assert [r["small"] if r["small"] == r["large"] else r for r in both.orderBy("i").collect()] == [2, None, None, None, None]
+    valid = rows.select("i", messages._parsed_large(F.col("payload"), mark).isNotNull().alias("valid")).orderBy("i").collect()
+    assert [r.valid for r in valid] == list(texts.values())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import shutil
 
 import pytest
@@ -12,6 +13,7 @@ from strokeflow.plans import drawings as D
 from strokeflow.plans import log_jobs as L
 from strokeflow.plans import point_reports as R
 from strokeflow.plans import strokes as S
+from strokeflow.streaming import expiry
 from strokeflow.streaming import jobs as J
 from strokeflow.streaming import queries as Q
 from tests.oracle import rows_of
@@ -111,14 +113,55 @@ def test_table_level_stream_queries(spark, data_dir):
     _same(Q.stream_sessionize_strokes(spark, tables), S.sessionize_strokes(spark, tables))
 
 
-def test_expire_open_strokes_matches_batch_twin(spark, data_dir):
-    from strokeflow.streaming import expiry
-
-    tables = os.path.join(data_dir, "odd")
-    events = spark.read.parquet(os.path.join(tables, "pointer_events.parquet"))
-    got = Q.stream_expire_open_strokes(spark, tables)
+def _expired(events, now_ms: int) -> list:
+    """Strokes that were open when their client fell silent for half an hour, one event at a time."""
+    idle, out = 30 * 60_000, []
+    events = events.drop_duplicates(["client_id", "seq"]).sort_values(["client_id", "seq"])
+    events["kind"] = events["kind"].map(lambda k: k.strip().lower() if isinstance(k, str) else None)
+    events = events[events["kind"].isin(["down", "move", "up"]) & events["x"].notna() & events["y"].notna()]
+    for client, own in events.groupby("client_id"):
+        stroke, seen = None, None
+        for e in own.itertuples():
+            at = int(e.received_at.timestamp() * 1000)
+            if stroke and at - seen > idle:
+                out += stroke
+                stroke = None
+            seen = max(at, seen or at)
+            if e.kind == "down":
+                stroke = []
+            if e.kind == "up":
+                stroke = None
+            if stroke is not None:
+                stroke.append((client, stroke[0][1] if stroke else e.seq, len(stroke), e.ms, int(e.x), int(e.y)))
+        if stroke and seen + idle < now_ms - 10 * 60_000:
+            out += stroke
+    return sorted(out)
+
+
+def test_expired_strokes_of_a_table(spark, data_dir):
+    events = spark.read.parquet(os.path.join(data_dir, "odd", "pointer_events.parquet"))
     now_ms = events.agg(F.max(F.unix_millis("received_at"))).first()[0]
-    # One batch: the watermark trails the newest event by the 10-minute delay.
-    want = expiry.trailing_open_strokes_of(events, 30 * 60 * 1000 + 10 * 60 * 1000, now_ms)
-    assert want.count() > 0
-    _same(got, want)
+    want = _expired(events.toPandas(), now_ms)
+    got = Q.stream_expire_open_strokes(spark, os.path.join(data_dir, "odd"))
+    assert want and sorted(tuple(r) for r in got.collect()) == want
+
+
+@pytest.mark.parametrize("batches", [1, 7])
+def test_expiry_does_not_depend_on_batches(spark, scratch, batches):
+    # Events made up for the test: clients that stop in the middle of strokes, for minutes or for hours.
+    rng, rows = random.Random(4), []
+    for client in range(8):
+        at = 1_772_400_000_000
+        for seq in range(60):
+            at += rng.choice([5, 400, 60_000, 60_000, 3 * 3_600_000])
+            rows.append((client, seq, at, rng.choice(["down", "move", "move", "move", "up"]), seq, client, at))
+    events = spark.createDataFrame(rows, "client_id long, seq long, ms long, kind string, x int, y int, at long")
+    events = events.withColumn("received_at", F.timestamp_millis("at")).drop("at")
+    source = os.path.join(scratch, "source")
+    edges = sorted(r[6] for r in rows)[:: len(rows) // batches + 1] + [2**62]
+    for low, high in zip(edges, edges[1:]):
+        events.where((F.unix_millis("received_at") >= low) & (F.unix_millis("received_at") < high)).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(J.POINTER_EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    expiry.start_expire_open_strokes(stream, scratch).awaitTermination()
+    got = sorted(tuple(r) for r in expiry.expired_strokes_table(spark, scratch).collect())
+    assert got == _expired(events.toPandas(), max(r[6] for r in rows)) and got
