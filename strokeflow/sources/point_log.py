@@ -1,10 +1,9 @@
 """Reading a folder of point-log text files with the byte offset of every line.
 
-Spark's text source drops line offsets and treats a carriage return as a line
-end. Here each file is read as one binary value (``binaryFile``) and split on
-LF inside Arrow batches: a line's offset is the count of bytes before it, and
-carriage returns and byte-order marks stay in the text. Files are never split
-across tasks, which suits a log of one small file per stroke.
+Files are read as Spark reads text, so a large one is cut into splits and many small ones
+share a task. Only a line feed ends a line: carriage returns and byte-order marks stay.
+A task counts bytes from the start of its split; a first pass over the files measures how
+many bytes lie in the splits before, and what Spark's reader leaves out at both ends of a file.
 """
 
 from __future__ import annotations
@@ -12,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-LOG_LINE_SCHEMA = "path string, byte_offset bigint, line string"
+from strokeflow.session import materialized
 
 
 def _qualified(spark: SparkSession, root: str) -> str:
@@ -26,26 +27,27 @@ def _qualified(spark: SparkSession, root: str) -> str:
     return fs.makeQualified(path).toString().rstrip("/")
 
 
-def _splitter(lf_terminated: bool):
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths, offsets, lines = [], [], []
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                pieces = content.split(b"\n")
-                if lf_terminated and len(pieces) > 1 and pieces[-1] == b"":
-                    pieces.pop()
-                pos = 0
-                for piece in pieces:
-                    paths.append(path)
-                    offsets.append(pos)
-                    lines.append(piece.decode("utf-8", errors="replace"))
-                    pos += len(piece) + 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(paths, pa.string()), pa.array(offsets, pa.int64()), pa.array(lines, pa.string())],
-                names=["path", "byte_offset", "line"],
-            )
-
-    return split
+def _within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each line (path, split, size, line) its distance in bytes from the first line of its split."""
+    last, reached = None, 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        path, split, _, line = batch.columns
+        size = pc.binary_length(line).to_numpy().astype(np.int64) + 1
+        changes = pc.or_(pc.not_equal(path.slice(1), path.slice(0, len(path) - 1)), pc.not_equal(split.slice(1), split.slice(0, len(split) - 1)))
+        new = np.append(last != (path[0].as_py(), split[0].as_py()), changes.to_numpy(zero_copy_only=False))
+        upto = np.cumsum(size) - size
+        at = upto - np.maximum.accumulate(np.where(new, upto, 0))
+        at[~np.maximum.accumulate(new)] += reached
+        last, reached = (path[-1].as_py(), split[-1].as_py()), int(at[-1] + size[-1])
+        yield pa.RecordBatch.from_arrays([path, split, pa.array(at), line], names=["path", "split", "at", "line"])
+
+
+def _relative(path: Column, prefix: str) -> Column:
+    """A file's path below ``prefix``; Spark gives it with escaped characters."""
+    plain = F.url_decode(F.replace(F.regexp_replace(path, "^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.substring(plain, len(urlsplit(prefix).path) + 1, 2**31 - 1)
 
 
 def folder_files(spark: SparkSession, root: str, empty: bool = True) -> DataFrame:
@@ -60,18 +62,48 @@ def folder_files(spark: SparkSession, root: str, empty: bool = True) -> DataFram
     full = files.select(relative.alias("path"), "length", "content")
     if not empty:
         return full
-    start = len(urlsplit(prefix).path)
-    listed = spark.createDataFrame([(unquote(urlsplit(f).path)[start:],) for f in files.inputFiles()], "path string")
-    rest = listed.join(full.select("path"), "path", "left_anti")
+    rest = _listed(spark, prefix, files.inputFiles()).join(full.select("path"), "path", "left_anti")
     return full.unionByName(rest.select("path", F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content")))
 
 
+def _listed(spark: SparkSession, prefix: str, files: list[str]) -> DataFrame:
+    start = len(urlsplit(prefix).path)
+    return spark.createDataFrame([(unquote(urlsplit(f).path)[start:],) for f in files], "path string")
+
+
 def read_point_log_folder(spark: SparkSession, root: str, lf_terminated: bool = False) -> DataFrame:
-    """Every line of every file under ``root``: path (relative to ``root``),
-    byte_offset (of the line's first byte) and line (without its LF).
+    """Every line of every file under ``root``: path (relative to ``root``), byte_offset (of the line's
+    first byte) and line (without its LF).
 
-    With ``lf_terminated=False`` an LF separates lines, so a file ending in LF
-    has an empty last line and an empty file has one line; with ``True`` every line ends with an LF, as text
-    written by Spark does.
+    With ``lf_terminated=False`` an LF separates lines, so a file ending in LF has an empty last line
+    and an empty file has one line; with ``True`` every line ends with an LF, as in text written by Spark.
     """
-    return folder_files(spark, root, empty=not lf_terminated).select("path", "content").mapInArrow(_splitter(lf_terminated), LOG_LINE_SCHEMA)
+    prefix = _qualified(spark, root) + "/"
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    lines = text.select(
+        _relative(F.col("_metadata.file_path"), prefix).alias("path"), F.col("_metadata.file_block_start").alias("split"), F.col("_metadata.file_size").alias("size"), F.col("value").alias("line")
+    )
+    # per split: bytes of its lines with a line feed each; of a whole file that is its size, one more if the last line
+    # has none, and three less if the reader took a byte-order mark from the first line
+    splits = lines.groupBy("path", "split", "size").agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
+    file = Window.partitionBy("path")
+    measured = splits.select(
+        "path", "split", "size",
+        (F.col("size") - F.sum("bytes").over(file)).alias("rest"),
+        F.coalesce(F.sum("bytes").over(file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+    )
+    measured = materialized(measured.withColumn("marked", F.col("rest") >= 2), "log-splits")
+    moved = measured.where("before > 0 or marked").select("path", "split", "before", "marked")
+    placed = lines.mapInArrow(_within_splits, "path string, split long, at long, line string").join(moved, ["path", "split"], "left")
+    first = (F.col("at") == 0) & (F.coalesce("before", F.lit(0)) == 0)
+    marked = F.coalesce("marked", F.lit(False))
+    found = placed.select(
+        "path",
+        (F.col("at") + F.coalesce("before", F.lit(0)) + F.when(marked & ~first, 3).otherwise(0)).alias("byte_offset"),
+        F.when(marked & first, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"),
+    )
+    if lf_terminated:
+        return found
+    last = measured.where("rest in (0, 3)").select("path", F.col("size").alias("byte_offset")).distinct()
+    empty = _listed(spark, prefix, text.inputFiles()).join(measured.select("path"), "path", "left_anti").withColumn("byte_offset", F.lit(0).cast("long"))
+    return found.unionByName(last.unionByName(empty).withColumn("line", F.lit("")))
