@@ -59,3 +59,14 @@ def test_packing(spark, scratch):
     write(["later"])
     K.pack_folder(spark, root, packs)
     check(files)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_restored_drawings(spark, data_dir, scratch, scale):
+    tables = os.path.join(data_dir, scale)
+    assert_same(L.restore_drawings_from_log(spark, tables), duck(tables), L.RESTORE_DRAWINGS_FROM_LOG_SQL)
+    lines = spark.read.parquet(f"{tables}/log_lines.parquet")
+    for _ in range(2):
+        drawings = L.restore_drawings_to(lines, f"{scratch}/drawings", f"{scratch}/damaged")
+    assert drawings.count() == lines.select("path").distinct().count()
+    assert drawings.agg(F.sum("n_damaged")).first()[0] == spark.read.parquet(f"{scratch}/damaged").count()
