@@ -46,6 +46,7 @@ OTHER_JOBS = [
     "ingest_drawing_messages",
     "curate_pointer_events",
     "drawings_to_point_log",
+    "merge_drawings",
     "capture_to_report",
     "check_point_log",
     "assemble_pictures",
@@ -92,6 +93,8 @@ def run(spark: SparkSession, args) -> None:
         strokes.curate_pointer_events_to(spark.read.parquet(args.input), args.output, quarantine)
     elif job == "drawings_to_point_log":
         drawings.append_point_log(drawings.point_log_lines_of(spark.read.parquet(args.input)), args.output)
+    elif job == "merge_drawings":
+        drawings.merge_drawings_to(spark.read.parquet(args.input), args.output)
     elif job == "capture_to_report":
         capture.capture_to_report_to(spark.read.parquet(args.input), args.output).orderBy("hour").show(truncate=False)
     elif job == "check_point_log":

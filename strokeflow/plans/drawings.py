@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strokeflow.functions.messages import decoded_parts, parsed, rejection, stable_id, time_ordered
 from strokeflow.session import materialized
+from strokeflow.sources.keyed_table import next_version, read_keyed, upsert
 from strokeflow.sources.tables import read_table
 
 DRAWING_COLUMNS = ["drawing_id", "client_id", "received_at", "parts"]
@@ -52,13 +53,26 @@ def merged_drawings_of(drawings: DataFrame) -> DataFrame:
     return with_drawing_facts(newest_versions(drawings.select(*DRAWING_COLUMNS)))
 
 
-def merge_into(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upserts drawing versions into a curated table: the newest version wins,
-    so an older version never replaces a newer one and reapplying changes nothing."""
-    incoming = updates.select(*DRAWING_COLUMNS)
+def merge_drawings_to(drawings: DataFrame, table_path: str) -> None:
+    """Upserts drawing versions into the curated table at ``table_path``, see :func:`curated_drawings`.
+
+    Only versions newer than what the table holds are written, so an older version never
+    replaces a newer one and a rerun on the same input adds nothing.
+    """
+    spark = drawings.sparkSession
+    updates = merged_drawings_of(drawings)
+    current = read_keyed(spark, table_path, ["drawing_id"], ["received_at"])
     if current is not None:
-        incoming = incoming.unionByName(current.select(*DRAWING_COLUMNS))
-    return merged_drawings_of(incoming)
+        known = current.select(F.col("drawing_id").alias("_id"), F.col("received_at").alias("_at"))
+        updates = updates.join(known, (F.col("drawing_id") == F.col("_id")) & (F.col("_at") >= F.col("received_at")), "left_anti")
+    updates = materialized(updates, "newer-drawings")
+    if not updates.isEmpty():
+        upsert(updates, table_path, next_version(spark, table_path), ["drawing_id"], ["received_at"])
+
+
+def curated_drawings(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest version of each drawing that was merged into the table."""
+    return read_keyed(spark, table_path, ["drawing_id"], ["received_at"])
 
 
 def flattened_drawings_of(drawings: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ reads the published result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,9 +34,11 @@ from pyspark.sql.streaming import StreamingQuery
 from strokeflow.functions.log_lines import with_log_fields
 from strokeflow.functions.time import hour_bucket
 from strokeflow.operators.sessions import stroke_points, usable_events
-from strokeflow.plans.drawings import DRAWING_COLUMNS, ingest_messages_to, with_drawing_facts
+from strokeflow.plans.drawings import ingest_messages_to, merged_drawings_of
 from strokeflow.plans.log_jobs import duration_stats
-from strokeflow.sources.keyed_table import bucket_of, read_keyed, upsert
+from strokeflow.session import materialized
+from strokeflow.sources.batches import finished_batches, read_batches, write_batch
+from strokeflow.sources.keyed_table import read_keyed, upsert
 
 LOG_LINE_SCHEMA = "path string, byte_offset bigint, line string"
 STROKE_POINT_SCHEMA = "seq bigint, drawing_id string, ms bigint, x int, y int, ingested_at timestamp"
@@ -45,7 +49,10 @@ DRAWING_SCHEMA = (
 )
 
 AVAILABLE_NOW = {"availableNow": True}
-LONG_MIN = -(2**63)
+USABLE_EVENT_SCHEMA = "client_id bigint, seq bigint, ms bigint, kind string, x int, y int"
+
+#: Up to so many clients of a batch are named to the reader, which then skips the files and row groups of others.
+FEW_CLIENTS = 1000
 
 
 # State store providers: Spark's in-memory default and the RocksDB one.
@@ -90,37 +97,37 @@ def _valid_log_points(lines: DataFrame, check_ms: bool) -> DataFrame:
 # --- Per-pixel counts from arriving log lines ------------------------------------
 
 
-def start_point_count(lines: DataFrame, root: str, trigger: dict = AVAILABLE_NOW, buckets: int = 64) -> StreamingQuery:
+def start_point_count(lines: DataFrame, root: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Keeps ``x, y, total`` current; a line counts once however often it arrives."""
     points = _valid_log_points(lines, check_ms=False).select("path", "byte_offset", "x", "y")
     counts = points.dropDuplicates(["path", "byte_offset"]).groupBy("x", "y").agg(F.count(F.lit(1)).alias("total"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, f"{root}/table", keys=["x", "y"], buckets=buckets)
+        upsert(batch, f"{root}/table", batch_id, ["x", "y"])
 
     return _writer(counts, root, trigger, "update", sink).start()
 
 
 def point_count_table(spark: SparkSession, root: str) -> DataFrame:
-    return _table_or_empty(spark, root, "x int, y int, total bigint")
+    return _table_or_empty(spark, f"{root}/table", "x int, y int, total bigint", ["x", "y"])
 
 
 # --- Global duration statistics from arriving log lines --------------------------
 
 
-def start_drawing_spans(lines: DataFrame, root: str, trigger: dict = AVAILABLE_NOW, buckets: int = 64) -> StreamingQuery:
+def start_drawing_spans(lines: DataFrame, root: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Keeps each drawing's smallest and largest ms; repeats cannot change them."""
     points = _valid_log_points(lines, check_ms=True)
     spans = points.groupBy("drawing_id").agg(F.min("ms").alias("start_ms"), F.max("ms").alias("end_ms"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, f"{root}/table", keys=["drawing_id"], buckets=buckets)
+        upsert(batch, f"{root}/table", batch_id, ["drawing_id"])
 
     return _writer(spans, root, trigger, "update", sink).start()
 
 
 def drawing_time_stats_table(spark: SparkSession, root: str) -> DataFrame:
-    spans = _table_or_empty(spark, root, "drawing_id string, start_ms bigint, end_ms bigint")
+    spans = _table_or_empty(spark, f"{root}/table", "drawing_id string, start_ms bigint, end_ms bigint", ["drawing_id"])
     return duration_stats(spans.select((F.col("end_ms") - F.col("start_ms")).alias("duration_ms")))
 
 
@@ -140,38 +147,30 @@ def start_hourly_centroid(points: DataFrame, root: str, trigger: dict = AVAILABL
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, f"{root}/table", keys=["hour"], buckets=8)
+        upsert(batch, f"{root}/table", batch_id, ["hour"])
 
     return _writer(sums, root, trigger, "update", sink).start()
 
 
 def hourly_centroid_table(spark: SparkSession, root: str) -> DataFrame:
-    sums = _table_or_empty(spark, root, "hour timestamp, x_sum bigint, y_sum bigint, n bigint")
+    sums = _table_or_empty(spark, f"{root}/table", "hour timestamp, x_sum bigint, y_sum bigint, n bigint", ["hour"])
     return sums.select("hour", (F.col("x_sum") / F.col("n")).alias("x_avg"), (F.col("y_sum") / F.col("n")).alias("y_avg"))
 
 
 # --- Curated drawings from arriving versions -------------------------------------
 
 
-def start_merge_drawings(drawings: DataFrame, root: str, trigger: dict = AVAILABLE_NOW, buckets: int = 64) -> StreamingQuery:
+def start_merge_drawings(drawings: DataFrame, root: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Upserts each batch of drawing versions; the newest received_at wins."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(
-            with_drawing_facts(batch.select(*DRAWING_COLUMNS)),
-            f"{root}/table",
-            keys=["drawing_id"],
-            buckets=buckets,
-            newer=["received_at"],
-        )
+        upsert(merged_drawings_of(batch), f"{root}/table", batch_id, ["drawing_id"], ["received_at"])
 
     return _writer(drawings, root, trigger, "append", sink).start()
 
 
 def merged_drawings_table(spark: SparkSession, root: str) -> DataFrame:
-    return _table_or_empty(
-        spark, root, DRAWING_SCHEMA + ", n_parts int, start_time timestamp"
-    )
+    return _table_or_empty(spark, f"{root}/table", DRAWING_SCHEMA + ", n_parts int, start_time timestamp", ["drawing_id"], ["received_at"])
 
 
 # --- Message ingest --------------------------------------------------------------
@@ -208,55 +207,48 @@ def ingested_points_table(spark: SparkSession, root: str) -> DataFrame:
 # --- Live sessionizing -----------------------------------------------------------
 
 
-def sessionize_batch(batch: DataFrame, root: str, buckets: int = 64) -> None:
-    """Applies one batch of pointer events to the stored events and strokes."""
-    spark = batch.sparkSession
-    events = usable_events(batch).dropDuplicates(["client_id", "seq"]).persist()
-    try:
-        upsert(events, f"{root}/events", keys=["client_id", "seq"], group_keys=["client_id"], buckets=buckets)
-        earliest = events.groupBy("client_id").agg(F.min("seq").alias("_m"))
-        touched = [r[0] for r in earliest.select(bucket_of(["client_id"], buckets)).distinct().collect()]
-        history = spark.read.parquet(f"{root}/events").where(F.col("_bucket").isin(touched)).drop("_bucket")
-        history = history.join(earliest, "client_id", "left_semi")
-        last_down = (
-            history.join(earliest, "client_id")
-            .where((F.col("kind") == "down") & (F.col("seq") < F.col("_m")))
-            .groupBy("client_id")
-            .agg(F.max("seq").alias("_d"))
-        )
-        cut = earliest.join(last_down, "client_id", "left").select(
-            "client_id", F.coalesce("_d", F.lit(LONG_MIN)).alias("_from")
-        ).checkpoint()
-        tail = history.join(cut, "client_id").where(F.col("seq") >= F.col("_from")).drop("_from")
-        strokes = stroke_points(tail)
-        upsert(
-            strokes,
-            f"{root}/strokes",
-            keys=["client_id", "stroke_seq", "part_no"],
-            group_keys=["client_id"],
-            buckets=buckets,
-            clear=cut,
-            clear_column="stroke_seq",
-        )
-    finally:
-        events.unpersist()
-
+def sessionize_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Applies one batch of pointer events to the stored events and strokes.
 
-def start_sessionize(events: DataFrame, root: str, trigger: dict = AVAILABLE_NOW, buckets: int = 64) -> StreamingQuery:
+    Strokes are cut anew from the last press before a client's earliest new event. Each press
+    since then either begins a stroke or is published as one that is gone.
+    """
+    spark = batch.sparkSession
+    name = f"{batch_id:012d}"
+    if name not in finished_batches(spark, f"{root}/events"):
+        # sorted by client, so that later batches skip what is of others
+        write_batch(usable_events(batch).dropDuplicates(["client_id", "seq"]).sortWithinPartitions("client_id"), f"{root}/events", name)
+    fresh = read_batches(spark, f"{root}/events", USABLE_EVENT_SCHEMA, [name])
+    earliest = materialized(fresh.groupBy("client_id").agg(F.min("seq").alias("_m")), "stream-clients")
+    history = read_batches(spark, f"{root}/events", USABLE_EVENT_SCHEMA)
+    few = earliest.limit(FEW_CLIENTS + 1).collect()
+    if len(few) <= FEW_CLIENTS:
+        history = history.where(F.col("client_id").isin([r["client_id"] for r in few]))
+    history = history.join(earliest, "client_id")
+    last_down = history.where((F.col("kind") == "down") & (F.col("seq") < F.col("_m"))).groupBy("client_id").agg(F.max("seq").alias("_from"))
+    tail = history.join(last_down, "client_id", "left").where(F.col("_from").isNull() | (F.col("seq") >= F.col("_from"))).drop("_m", "_from")
+    tail = materialized(tail.dropDuplicates(["client_id", "seq"]), "stream-tail")
+    strokes = materialized(stroke_points(tail), "stream-strokes")
+    keys = ["client_id", "stroke_seq"]
+    gone = tail.where("kind = 'down'").select("client_id", F.col("seq").alias("stroke_seq")).join(strokes.select(*keys), keys, "left_anti")
+    upsert(strokes, f"{root}/strokes", batch_id, keys, gone=gone)
+
+
+def start_sessionize(events: DataFrame, root: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Cuts live pointer events into finished strokes, in any arrival order."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sessionize_batch(batch, root, buckets)
+        sessionize_batch(batch, root, batch_id)
 
     return _writer(events, root, trigger, "append", sink).start()
 
 
 def strokes_table(spark: SparkSession, root: str) -> DataFrame:
-    return _table_or_empty(spark, root, "client_id bigint, stroke_seq bigint, part_no int, ms bigint, x int, y int", "strokes")
+    return _table_or_empty(spark, f"{root}/strokes", "client_id bigint, stroke_seq bigint, part_no int, ms bigint, x int, y int", ["client_id", "stroke_seq"])
 
 
-def _table_or_empty(spark: SparkSession, root: str, schema: str, name: str = "table") -> DataFrame:
-    table = read_keyed(spark, f"{root}/{name}")
+def _table_or_empty(spark: SparkSession, path: str, schema: str, keys: list[str], newer: Sequence[str] = ()) -> DataFrame:
+    table = read_keyed(spark, path, keys, newer)
     if table is None:
         return spark.createDataFrame([], schema)
     return table.select(*[c.split()[0] for c in schema.split(", ")])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import math
 
 from pyspark.sql import functions as F
@@ -66,9 +68,11 @@ def test_each_ingest_run_keeps_the_others(spark, scratch):
 
 
 def test_a_late_press_corrects_a_published_stroke(spark, scratch):
+    number = itertools.count()
+
     def batch(*events: tuple[int, str]) -> list[int]:
         rows = spark.createDataFrame([(1, s, s, k, s, s) for s, k in events], "client_id long, seq long, ms long, kind string, x int, y int")
-        jobs.sessionize_batch(rows.withColumn("received_at", F.current_timestamp()), scratch, 2)
+        jobs.sessionize_batch(rows.withColumn("received_at", F.current_timestamp()), scratch, next(number))
         return sorted({r.stroke_seq for r in jobs.strokes_table(spark, scratch).collect()})
 
     assert batch((5, "down"), (6, "move"), (10, "up")) == [5]
