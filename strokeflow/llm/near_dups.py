@@ -32,7 +32,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strokeflow.llm.words import blocks, hashed, mix, split, windows
@@ -128,8 +128,7 @@ def _sets(asked: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bit = batch.column(2).to_numpy()
-            for block in blocks([batch.filter(pa.array((asked[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)))]):
+            for block in blocks([batch.filter(_has_bit(asked, batch.column(2)))]):
                 cell, counts = cells(block.column(1))
                 small = (cell >> np.uint64(32)).astype(np.uint32)
                 ends = np.concatenate([[0], np.cumsum(counts)])
@@ -200,31 +199,66 @@ def _by_rare_cells(sets: DataFrame) -> DataFrame:
     return members.join(first.select("bucket"), "bucket")
 
 
-def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The cells of the documents in ``ids``, and of a few others.
+def _bit() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(BITS)).alias("bit")
 
-    Tasks get the ids as a bitmap of their hashes, which has the same size for any
-    number of them, so no text is moved. When most bits are set, more others come along.
-    """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+
+def _bitmap(ids: DataFrame) -> np.ndarray:
+    """A bit for the hash of each ``doc_id`` in ``ids``; it has the same size for any number of them."""
     asked = np.zeros(BITS // 8, np.uint8)
-    number = F.lit(1) + bit  # Spark counts from 1 to give each bitmap 32,768 numbers
+    number = F.lit(1) + _bit()  # Spark counts from 1 to give each bitmap 32,768 numbers
     maps = ids.groupBy(F.bitmap_bucket_number(number).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
     for row in maps.collect():
         asked[(row["at"] - 1) * 4096 : row["at"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return materialized(docs.withColumn("bit", bit).mapInArrow(_sets(asked), "doc_id long, cells binary"), "shingle-sets")
+    return asked
+
+
+def _has_bit(asked: np.ndarray, bits: pa.Array) -> pa.Array:
+    bit = bits.to_numpy()
+    return pa.array((asked[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool))
+
+
+def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The cells of the documents in ``ids``, and of a few others.
+
+    Tasks get the ids as a bitmap, so no text is moved. When most bits are set, more others come along.
+    """
+    return materialized(docs.select("doc_id", "text", _bit()).mapInArrow(_sets(_bitmap(ids)), "doc_id long, cells binary"), "shingle-sets")
+
+
+def _among(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``sets`` of the documents in ``ids`` and of a few others, so that a join on them moves no more."""
+    asked = _bitmap(ids)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["doc_id", "cells"]).filter(_has_bit(asked, batch.column("bit")))
+
+    return sets.select("doc_id", "cells", _bit()).mapInArrow(run, "doc_id long, cells binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of ``pairs`` (a, b), those whose whole texts are similar enough."""
-    one = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("cells").alias("x")), "a")
-    two = one.join(sets.select(F.col("doc_id").alias("b"), F.col("cells").alias("y")), "b")
+    one = pairs.join(_among(sets, pairs.select(F.col("a").alias("doc_id"))).select(F.col("doc_id").alias("a"), F.col("cells").alias("x")), "a")
+    two = one.join(_among(sets, pairs.select(F.col("b").alias("doc_id"))).select(F.col("doc_id").alias("b"), F.col("cells").alias("y")), "b")
     return materialized(two.select("a", "b", "x", "y").mapInArrow(_alike, "a long, b long"), "near-links")
 
 
+def _named(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with their class, their own id while they have none."""
+    return members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("name", F.coalesce("label", "doc_id")).drop("label")
+
+
+def _in_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ids of the ``members`` of buckets that hold several classes."""
+    named = materialized(_named(members.select("doc_id", "bucket"), labels), "near-names")
+    mixed = named.groupBy("bucket").agg(F.min("name").alias("least"), F.max("name").alias("most")).where("least != most").select("bucket")
+    return named.join(mixed, "bucket", "left_semi").select("doc_id").distinct()
+
+
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``members`` of buckets that hold several classes, with their class (``name``) and its size there (``peers``)."""
-    named = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("name", F.coalesce("label", "doc_id")).drop("label")
+    named = _named(members, labels)
     groups = materialized(named.groupBy("bucket", "name").agg(F.count(F.lit(1)).alias("peers")), "near-names")
     mixed = groups.groupBy("bucket").agg(F.count(F.lit(1)).alias("names")).where("names > 1").select("bucket")
     return materialized(named.join(groups.join(mixed, "bucket", "left_semi"), ["bucket", "name"]), "near-rest")
@@ -244,11 +278,13 @@ def joined(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     hubs_each = 1
     while not rest.isEmpty():
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("peers", F.desc("fame"), "doc_id"))
-        hubs = rest.withColumn("turn", turn).where(F.col("turn") <= hubs_each)
-        hubs = materialized(hubs.select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("doc_id", "name", "n", "left"))), "near-hubs")
+        ranked = rest.withColumn("turn", turn)
+        hubs = ranked.where(F.col("turn") <= hubs_each).select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("doc_id", "name", "n", "left", "turn")))
+        hubs = materialized(hubs, "near-hubs")
+        # each hub is compared with those after it, so two hubs meet once;
         # what two documents can share is at most what is left from this bucket's cell on
-        near = (F.col("name") != F.col("hub_name")) & ((part + whole) * F.least("left", "hub_left") >= part * (F.col("n") + F.col("hub_n")))
-        pairs = rest.join(hubs, "bucket").where(near).select(F.least("doc_id", "hub_doc_id").alias("a"), F.greatest("doc_id", "hub_doc_id").alias("b"))
+        near = (F.col("turn") > F.col("hub_turn")) & (F.col("name") != F.col("hub_name")) & ((part + whole) * F.least("left", "hub_left") >= part * (F.col("n") + F.col("hub_n")))
+        pairs = ranked.join(hubs, "bucket").where(near).select(F.least("doc_id", "hub_doc_id").alias("a"), F.greatest("doc_id", "hub_doc_id").alias("b"))
         pairs = materialized(pairs.distinct().join(asked, ["a", "b"], "left_anti"), "near-candidates")
         asked = asked.unionByName(pairs)
         if not pairs.isEmpty():
@@ -259,8 +295,8 @@ def joined(docs: DataFrame, sketches: DataFrame) -> DataFrame:
                 labels = materialized(component_labels(nodes, edges), "near-labels")
         rest = rest.drop("name", "peers").join(hubs.select("bucket", F.col("hub_doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
         if hubs_each == 1:
-            open_ids = _unsettled(rest, labels).select("doc_id").distinct()
-            rest = _by_rare_cells(sets.join(open_ids, "doc_id", "left_semi")).join(fame, "doc_id")
+            open_ids = materialized(_in_mixed_buckets(rest, labels), "near-open")
+            rest = _by_rare_cells(_among(sets, open_ids).join(open_ids, "doc_id", "left_semi")).join(fame, "doc_id")
         rest = _unsettled(rest, labels)
         hubs_each *= 32
     return labels
@@ -281,7 +317,10 @@ def classes(docs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id names their class: one of each group of near duplicates."""
+    """The rows of ``docs`` whose id names their class: one of each group of near duplicates.
+
+    Rows that share an id are one document and stay or go together.
+    """
     others = classes(docs).where("doc_id != class_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 

@@ -131,8 +131,8 @@ def ablation(entries: DataFrame, policies: tuple[Policy, ...] = (BASE, PROSE)) -
 
 
 def keep_good(docs: DataFrame, policy: Policy = PROSE) -> DataFrame:
-    """The rows of ``docs`` that pass ``policy``, with the columns they came with."""
-    return ledger(docs).where(passes(policy)).select(*docs.columns)
+    """The rows of ``docs`` that pass ``policy``, with the columns they came with, whatever their names."""
+    return ledger(docs.select("text", F.struct("*").alias("row"))).where(passes(policy)).select("row.*")
 
 
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:

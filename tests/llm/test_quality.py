@@ -52,3 +52,9 @@ def test_policies_and_ablation_read_only_the_bits(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality.ledger(docs).count() == 0 and quality.keep_good(docs).columns == docs.columns
+
+
+def test_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "good plain words here. " * 30, "a", 7, 8), (2, "x", "b", 7, 8)], "doc_id long, text string, _words string, n_words int, failed int")
+    kept = quality.keep_good(docs)
+    assert kept.columns == docs.columns and {(r._words, r.n_words, r.failed) for r in kept.collect()} <= {("a", 7, 8)}
