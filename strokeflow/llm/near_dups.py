@@ -227,7 +227,7 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _among(sets: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ``sets`` of the documents in ``ids`` and of a few others, so that a join on them moves no more."""
+    """The ``sets`` of the documents in ``ids`` and of a few others; no set is moved."""
     asked = _bitmap(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,8 +239,8 @@ def _among(sets: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of ``pairs`` (a, b), those whose whole texts are similar enough."""
-    one = pairs.join(_among(sets, pairs.select(F.col("a").alias("doc_id"))).select(F.col("doc_id").alias("a"), F.col("cells").alias("x")), "a")
-    two = one.join(_among(sets, pairs.select(F.col("b").alias("doc_id"))).select(F.col("doc_id").alias("b"), F.col("cells").alias("y")), "b")
+    one = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("cells").alias("x")), "a")
+    two = one.join(sets.select(F.col("doc_id").alias("b"), F.col("cells").alias("y")), "b")
     return materialized(two.select("a", "b", "x", "y").mapInArrow(_alike, "a long, b long"), "near-links")
 
 
@@ -296,7 +296,8 @@ def joined(docs: DataFrame, sketches: DataFrame) -> DataFrame:
         rest = rest.drop("name", "peers").join(hubs.select("bucket", F.col("hub_doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
         if hubs_each == 1:
             open_ids = materialized(_in_mixed_buckets(rest, labels), "near-open")
-            rest = _by_rare_cells(_among(sets, open_ids).join(open_ids, "doc_id", "left_semi")).join(fame, "doc_id")
+            sets = materialized(_among(sets, open_ids), "open-sets")  # no others are compared from here on
+            rest = _by_rare_cells(sets.join(open_ids, "doc_id", "left_semi")).join(fame, "doc_id")
         rest = _unsettled(rest, labels)
         hubs_each *= 32
     return labels
