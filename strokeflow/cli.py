@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strokeflow.plans import capture, cascade, drawings, log_files, log_jobs, pictures, strokes
+from strokeflow.plans import capture, cascade, drawings, log_files, log_jobs, pen, picture_files, pictures, strokes
 from strokeflow.sources.packed import pack_folder
 from strokeflow.sources.point_log import read_point_log_folder
 from strokeflow.sources.text import write_key_value_text, write_text_lines
@@ -51,6 +51,8 @@ OTHER_JOBS = [
     "check_point_log",
     "assemble_pictures",
     "pack_point_log",
+    "export_pictures",
+    "learn_pen_model",
 ]
 
 
@@ -103,6 +105,10 @@ def run(spark: SparkSession, args) -> None:
         pictures.assemble_pictures_to(spark.read.parquet(args.input), f"{args.output}_strokes").write.mode("overwrite").parquet(args.output)
     elif job == "pack_point_log":
         pack_folder(spark, args.input, args.output)
+    elif job == "export_pictures":
+        picture_files.export_pictures_to(spark.read.parquet(args.input), args.output)
+    elif job == "learn_pen_model":
+        pen.learn_pen_model_to(spark.read.parquet(args.input), args.output)
     else:
         raise SystemExit(f"unknown job {job}")
 
