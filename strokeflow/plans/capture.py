@@ -52,7 +52,9 @@ def hourly_activity_of(points: DataFrame) -> DataFrame:
     )
     spans = points.groupBy("drawing_id").agg(F.min("ms").alias("ms"), F.max("ms").alias("end_ms"))
     started = spans.groupBy(hour).agg(F.count(F.lit(1)).alias("n_started"), F.avg(F.col("end_ms") - F.col("ms")).alias("avg_duration_ms"))
-    return drawn.join(started, "hour", "left").withColumn("n_started", F.coalesce("n_started", F.lit(0)))
+    started = started.withColumnRenamed("hour", "start_hour")
+    both = drawn.join(started, F.col("hour").eqNullSafe(F.col("start_hour")), "left").drop("start_hour")
+    return both.withColumn("n_started", F.coalesce("n_started", F.lit(0)))
 
 
 def _add_new(rows: DataFrame, path: str, schema: StructType | str, keys: list[str]) -> None:

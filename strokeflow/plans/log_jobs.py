@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strokeflow.functions.arith import floor_div, trunc_div
+from strokeflow.functions.arith import trunc_div
 from strokeflow.functions.log_lines import distinct_lines, invalid_log_lines, parse_log_lines, with_log_fields
 from strokeflow.functions.time import event_time, hour_bucket, utc_day
 from strokeflow.operators.aggregates import fold_left_sum, map_plus_map, map_reduce_map
@@ -124,14 +124,15 @@ def running_centroid_of(parsed: DataFrame, bucket_ms: int = 1000) -> DataFrame:
     The scan runs per ``bucket_ms`` slice of the hour, so a busy hour is
     spread over many tasks.
     """
-    pts = _hour_points(parsed)
+    # Times without an hour make a group of their own; -1 is the start of no hour.
+    hour_ms = F.coalesce(F.unix_millis("hour"), F.lit(-1))
     scanned = running_totals(
-        pts,
-        group=["hour"],
+        _hour_points(parsed).withColumn("hour_ms", hour_ms).drop("hour"),
+        group=["hour_ms"],
         order=["ms", "path", "byte_offset"],
         sums=["x", "y"],
-        bucket=floor_div("ms", bucket_ms),
-    )
+        bucket=trunc_div("ms", bucket_ms),
+    ).withColumn("hour", F.when(F.col("hour_ms") != -1, F.timestamp_millis("hour_ms")))
     point = F.struct(
         F.col("n").cast("bigint").alias("n"),
         trunc_div("sum_x", "n").cast("int").alias("x"),

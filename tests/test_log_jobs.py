@@ -102,3 +102,18 @@ def test_curate_point_log(spark, data_dir, scale, scratch):
     assert written.count() == L.curated_points_of(lines).count()
     assert written.select("path", "byte_offset").distinct().count() == written.count()
     assert spark.read.parquet(bad).count() == L.quarantined_lines_of(lines).count()
+
+
+def test_times_that_no_timestamp_holds(spark):
+    far = 2**63 - 1
+    lines = _lines(spark, ["a,1000,2,4", f"a,{far},3,5", f"b,{-far - 1},5,9", "b,9223372036854775,1,1"])
+    parsed = L.parse_once(lines)
+    # collected as milliseconds, since Python's own dates end in the year 9999
+    hourly = L.hourly_centroid_of(parsed).selectExpr("unix_millis(hour)", "x_avg", "y_avg").collect()
+    assert sorted(map(tuple, hourly), key=str) == [(0, 2.0, 4.0), (None, 3.0, 5.0)]
+    running = L.running_centroid_of(parsed).selectExpr("unix_millis(hour)", "n", "x", "y").collect()
+    assert sorted(map(tuple, running), key=str) == [
+        (0, 0, 0, 0), (0, 1, 2, 4), (None, 0, 0, 0), (None, 1, 5, 9), (None, 2, 3, 5), (None, 3, 3, 5),
+    ]
+    curated = L.curated_points_of(lines).selectExpr("ms", "time IS NULL", "day IS NULL").collect()
+    assert {r[0]: (r[1], r[2]) for r in curated} == {1000: (False, False), far: (True, True), -far - 1: (True, True), far // 1000: (True, True)}
