@@ -22,6 +22,7 @@ from strokeflow.operators.aggregates import (
     group_sum,
 )
 from strokeflow.operators.ordered import drop_while, group_drop, group_take, take_while
+from strokeflow.operators.spread import spread_by
 from strokeflow.sources.tables import read_table
 
 POINT_COLUMNS = ["seq", "drawing_id", "ms", "x", "y"]
@@ -31,6 +32,9 @@ POINT_COLUMNS = ["seq", "drawing_id", "ms", "x", "y"]
 COLUMN_ORDER = ["ms", "drawing_id", "seq"]
 STROKE_ORDER = ["ms", "seq"]
 
+# Rows that one task widens to a brush.
+BRUSH_ROWS = 500_000
+
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stroke_points")
@@ -152,18 +156,19 @@ def brush_density_of(points: DataFrame, radius: int = 5) -> DataFrame:
     the spread along y. Only distinct pixels and the x-spread rows are moved,
     never the 2r+1 copies. Hot pixels are merged in the per-pixel partial
     aggregate before any of this, so a row or column holds at most one row
-    per distinct pixel. Shifted pixels outside the 32-bit range fail the job.
+    per distinct pixel. Points are counted first, and the number of tasks grows
+    with them, so each sum stays small. Shifted pixels outside the 32-bit range fail the job.
     """
-    per_pixel = pixel_counts_of(points).repartition("y")
+    rows = points.count()
+    per_pixel = spread_by(pixel_counts_of(points), ["y"], rows, BRUSH_ROWS)
     along_x = (
         per_pixel.withColumn("_d", F.explode(offsets(radius)))
         .select(shifted("x", F.col("_d")).alias("x"), "y", "total")
         .groupBy("x", "y")
         .agg(F.sum("total").alias("total"))
-        .repartition("x")
     )
     return (
-        along_x.withColumn("_d", F.explode(offsets(radius)))
+        spread_by(along_x, ["x"], rows * (2 * radius + 1), 2 * BRUSH_ROWS).withColumn("_d", F.explode(offsets(radius)))
         .select("x", shifted("y", F.col("_d")).alias("y"), "total")
         .groupBy("x", "y")
         .agg(F.sum("total").alias("total"))

@@ -146,3 +146,13 @@ def test_brush_density_fails_beyond_32_bits(spark):
     df = spark.createDataFrame([(1, "d", 0, 2**31 - 3, 0, T0)], POINTS_SCHEMA)
     with pytest.raises(Exception):
         R.brush_density_of(df).collect()
+
+
+def test_brush_tasks_follow_the_points(spark, monkeypatch, capsys):
+    monkeypatch.setattr(R, "BRUSH_ROWS", 2)
+    pts = [(i * 7, i % 9) for i in range(60)]
+    density = R.brush_density_of(spark.createDataFrame([(i, "d", 0, x, y, T0) for i, (x, y) in enumerate(pts)], POINTS_SCHEMA))
+    assert density.agg({"total": "sum"}).first()[0] == 121 * len(pts)
+    density.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(y#" in plan and ", 30), REPARTITION_BY_NUM" in plan and ", 165), REPARTITION_BY_NUM" in plan
