@@ -15,19 +15,25 @@ from pyspark.sql import functions as F
 from strokeflow.operators.groups import map_groups
 from strokeflow.operators.lines import line_pixels
 from strokeflow.operators.simplify import needed_points
+from strokeflow.operators.spread import spread_by
 from strokeflow.sources.tables import read_table
 
 
+#: Points whose lines one task draws.
+STROKE_ROWS = 250_000
+
+
 def canvas_of(points: DataFrame) -> DataFrame:
     """Every drawn canvas pixel, how many strokes cover it and the stroke on top.
 
     On top is the stroke whose last point is the latest; of equally late ones, the
     greatest id. Points are shuffled once, by stroke; there each stroke's lines become
-    its set of pixels. What moves on is one partial row per pixel and task.
+    its set of pixels, so the number of tasks follows the number of points. What moves on
+    is one partial row per pixel and task.
     """
     stroke = Window.partitionBy("drawing_id").orderBy("ms", "seq")
     whole = stroke.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lines = points.select(
+    lines = spread_by(points.select("drawing_id", "seq", "ms", "x", "y"), ["drawing_id"], points.count(), STROKE_ROWS).select(
         "drawing_id",
         F.max("ms").over(whole).alias("last_ms"),
         F.coalesce(F.lag("x").over(stroke), "x").alias("x0"),

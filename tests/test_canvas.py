@@ -127,3 +127,12 @@ def test_one_stroke_over_many_batches(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert C.canvas_of(none).count() == C.simplified_strokes_of(none).count() == 0
+
+
+def test_tasks_follow_the_points(spark, monkeypatch, capsys):
+    monkeypatch.setattr(C, "STROKE_ROWS", 100)
+    rows = random_strokes(3)
+    canvas = C.canvas_of(spark.createDataFrame(rows, SCHEMA))
+    assert {tuple(r) for r in canvas.collect()} == plain_canvas(rows)
+    canvas.explain()
+    assert f", {-(-len(rows) // 100)}), REPARTITION_BY_NUM" in capsys.readouterr().out
