@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strokeflow.functions.pointer import DOWN, MOVE, UP, normalized_kind, unusable_reason
+from strokeflow.functions.pointer import DOWN, UP, normalized_kind, unusable_reason
 from strokeflow.streaming.jobs import prefer_disk_state
 
 EXPIRED_SCHEMA = "client_id bigint, stroke_seq bigint, part_no int, ms bigint, x int, y int"
@@ -33,24 +34,48 @@ OPEN_STROKE_STATE = (
 )
 
 
-def _apply_events(stroke, seen: int | None, events: pd.DataFrame, idle_ms: int):
+def client_events(batches: Iterator[pd.DataFrame], last_seq: int | None) -> dict[str, np.ndarray]:
+    """A client's events after ``last_seq`` in seq order, each once; ``kind`` is 1 for a press, -1 for a release, else 0.
+
+    Events come in no order, so all of a micro-batch are held, but only as numbers: 33 bytes each.
+    """
+    held: dict[str, list[np.ndarray]] = {c: [] for c in ("seq", "ms", "x", "y", "at", "kind")}
+    for batch in batches:
+        new = batch if last_seq is None else batch[batch["seq"] > last_seq]
+        for name, number in (("seq", "int64"), ("ms", "int64"), ("x", "int32"), ("y", "int32")):
+            held[name].append(new[name].to_numpy(number, copy=True))
+        held["at"].append(new["received_at"].astype("datetime64[ms]").astype("int64").to_numpy(copy=True))
+        held["kind"].append((new["kind"] == DOWN).to_numpy("int8") - (new["kind"] == UP).to_numpy("int8"))
+    events = {name: np.concatenate(held.pop(name)) for name in list(held)}
+    order = np.argsort(events["seq"], kind="stable")
+    seq = events["seq"][order]
+    order = order[np.diff(seq, prepend=seq[:1] - 1) != 0]
+    for name in events:
+        events[name] = events[name][order]
+    return events
+
+
+def _apply_events(stroke, seen: int | None, events: dict[str, np.ndarray], idle_ms: int):
     """The open stroke (None when none is), the latest arrival and the expired strokes after applying events in seq order."""
-    expired = []
-    arrived = events["received_at"].astype("datetime64[ms]").astype("int64")
-    for kind, seq, ms, x, y, at in zip(*(events[c] for c in ["kind", "seq", "ms", "x", "y"]), arrived):
-        if stroke is not None and at - seen > idle_ms:
-            expired.append(stroke)
-            stroke = None
-        seen = int(at) if seen is None else max(seen, int(at))
-        if kind == DOWN:
-            stroke = (int(seq), [int(ms)], [int(x)], [int(y)])
-        elif kind == MOVE and stroke is not None:
-            stroke[1].append(int(ms))
-            stroke[2].append(int(x))
-            stroke[3].append(int(y))
-        elif kind == UP:
-            stroke = None
-    return stroke, seen, expired
+    at, kind = events["at"], events["kind"]
+    if not len(at):
+        return stroke, seen, []
+    reached = np.maximum.accumulate(np.append(at[0] if seen is None else seen, at))
+    idle = at - reached[:-1] > idle_ms
+
+    def drawn(first: int, end: int | None):
+        """The stroke that is open from event ``first`` up to ``end``, if one is."""
+        if first < 0:
+            begun, first = stroke, 0
+        else:
+            begun = (int(events["seq"][first]), [], [], []) if kind[first] == 1 else None
+        return begun and (begun[0], *(old + events[c][first:end].tolist() for old, c in zip(begun[1:], ("ms", "x", "y"))))
+
+    # a press, a release and an idle time each end the stroke before them; only a press begins another
+    ends = np.flatnonzero(idle | (kind != 0))
+    begins = np.append(-1, ends)
+    expired = [drawn(begins[k], ends[k]) for k in np.flatnonzero(idle[ends])]
+    return drawn(begins[-1], None), int(reached[-1]), [s for s in expired if s]
 
 
 def _points(client: int, strokes: list) -> pd.DataFrame:
@@ -82,12 +107,10 @@ def expire_open_strokes(events: DataFrame, idle_ms: int = 30 * 60 * 1000, delay:
         if state.hasTimedOut:
             stroke, expired = None, [stroke] if stroke else []
         else:
-            batch = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-            if last_seq is not None:
-                batch = batch[batch["seq"] > last_seq]
-            stroke, seen, expired = _apply_events(stroke, seen, batch, idle_ms)
-            if len(batch):
-                last_seq = int(batch["seq"].iloc[-1])
+            new = client_events(batches, last_seq)
+            stroke, seen, expired = _apply_events(stroke, seen, new, idle_ms)
+            if len(new["seq"]):
+                last_seq = int(new["seq"][-1])
         state.update((*(stroke or (None, [], [], [])), seen, last_seq))
         if stroke:
             state.setTimeoutTimestamp(max(seen + idle_ms, state.getCurrentWatermarkMs() + 1))

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import random
 import shutil
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,3 +168,20 @@ def test_expiry_does_not_depend_on_batches(spark, scratch, batches):
     expiry.start_expire_open_strokes(stream, scratch).awaitTermination()
     got = sorted(tuple(r) for r in expiry.expired_strokes_table(spark, scratch).collect())
     assert got == _expired(events.toPandas(), max(r[6] for r in rows)) and got
+
+
+def test_events_of_a_busy_client_are_held_as_numbers():
+    # Events made up for the test, the latest first.
+    def batches():
+        for high in range(200_000, 0, -10_000):
+            seq = np.arange(high, high - 10_000, -1)
+            at = pd.to_datetime(seq + 1_772_400_000_000, unit="ms")
+            yield pd.DataFrame({"seq": seq, "ms": seq, "kind": ["move"] * len(seq), "x": seq.astype("int32"), "y": seq.astype("int32"), "received_at": at})
+
+    tracemalloc.start()
+    try:
+        events = expiry.client_events(batches(), 100)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert events["seq"].tolist() == list(range(101, 200_001)) and most < 80 * 200_000
