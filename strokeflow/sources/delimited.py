@@ -3,7 +3,7 @@
 Timestamps are written and read as UTC text with microseconds, so a round
 trip keeps every timestamp exactly. Text fields are quoted where needed; with
 ``multi_line`` a quoted field may hold line breaks, at the cost of reading
-each file in one task.
+each file in one task; so the writer begins a new file after ``ROWS_PER_FILE`` rows.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 MARK = "\x00"
 NULL = f"{MARK}null"
 
+ROWS_PER_FILE = 500_000
+
 
 def _options(sep: str, header: bool) -> dict[str, str]:
     return {
@@ -42,9 +44,9 @@ def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "errorifexists") -> None:
-    """Writes ``df`` as delimited text, one line per row, with an optional header."""
+    """Writes ``df`` as delimited text, one line per row, with an optional header in each file."""
     marked = _texts(df, lambda c: F.when(c.startswith(MARK), F.concat(F.lit(MARK), c)).otherwise(c))
-    marked.write.mode(mode).options(**_options(sep, header)).csv(path)
+    marked.write.mode(mode).options(**_options(sep, header)).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def scan_delimited(
