@@ -24,3 +24,7 @@ def _check_file_size(spark, folder, sep):
 
 def test_large_csv_parts_are_cut_into_files(spark, scratch):
     _check_file_size(spark, f"{scratch}/t", ",")
+
+
+def test_large_tsv_parts_are_cut_into_files(spark, scratch):
+    _check_file_size(spark, f"{scratch}/t", "\t")
