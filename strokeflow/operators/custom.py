@@ -8,8 +8,8 @@ a user writes in Python:
 - :func:`flat_map_batches`: a one-to-many function applied to whole pandas
   batches with ``mapInPandas``.
 - :func:`merge_by_key`: an associative, commutative merge of per-row states,
-  in two phases: each task merges its rows into one state per key, then one
-  more merge per key combines at most one state per task.
+  in two phases: each batch of rows is merged into one state per key, then the
+  states are brought together by key and merged in sorted order, many keys at once.
 - :func:`ordered_fold`: an order-sensitive step function over each group,
   run by a Python table function that Spark feeds one group at a time in the
   requested order; it keeps only the current state, never the whole group.
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -101,19 +102,25 @@ def merge_by_key(
     fields = list(prepare)
     states = df.select(*keys, *[c.alias(n) for n, c in prepare.items()])
 
-    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            both = batch if acc is None else pd.concat([acc, batch], ignore_index=True)
-            acc = _reduce_by_key(both, keys, fields, merge)
-        if acc is not None:
-            yield acc
+            yield _reduce_by_key(batch, keys, fields, merge)
 
-    def per_key(group: pd.DataFrame) -> pd.DataFrame:
-        return _reduce_by_key(group, keys, fields, merge)
-
-    partial = states.mapInPandas(per_task, state_schema)
-    return partial.groupBy(*keys).applyInPandas(per_key, state_schema)
+    def in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None  # the state of the key that may go on in the next batch
+        for batch in batches:
+            if not len(batch):
+                continue
+            last = batch[keys].iloc[-1]
+            merged = _reduce_by_key(batch if held is None else pd.concat([held, batch], ignore_index=True), keys, fields, merge)
+            goes_on = np.logical_and.reduce([merged[k].isna() if pd.isna(last[k]) else merged[k] == last[k] for k in keys])
+            held = merged[goes_on]
+            yield merged[~goes_on]
+        if held is not None:
+            yield held
+
+    partial = states.mapInPandas(per_batch, state_schema)
+    return partial.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(in_order, state_schema)
 
 
 def ordered_fold(

@@ -75,3 +75,21 @@ def test_row_function_fails_on_overflow(spark):
 
     with pytest.raises(Exception, match="32-bit"):
         df.select(user_row_function(U.shift_point, "x2 int, y2 int", "x", "y").alias("p")).collect()
+
+
+def test_merge_goes_on_over_batches(spark):
+    from pyspark.sql import functions as F
+
+    from strokeflow.operators.custom import merge_by_key
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        rows = [(None if i % 5 == 0 else f"k{i % 5}", i) for i in range(200)]
+        df = spark.createDataFrame(rows, "drawing_id string, ms long").repartition(9)
+        merged = merge_by_key(df, ["drawing_id"], {"start_ms": F.col("ms"), "end_ms": F.col("ms")}, U.merge_spans,
+                              "drawing_id string, start_ms bigint, end_ms bigint")
+        assert sorted(map(tuple, merged.collect()), key=str) == sorted([(None, 0, 195), *((f"k{i}", i, 195 + i) for i in range(1, 5))], key=str)
+        # one call of Python for each key would take longer than the merge
+        assert "FlatMapGroups" not in merged._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
