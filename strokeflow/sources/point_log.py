@@ -2,8 +2,9 @@
 
 Files are read as Spark reads text, so a large one is cut into splits and many small ones
 share a task. Only a line feed ends a line: carriage returns and byte-order marks stay.
-A task counts bytes from the start of its split; a first pass over the files measures how
-many bytes lie in the splits before, and what Spark's reader leaves out at both ends of a file.
+A task counts bytes from the start of its split. The files are read once, however many they are; from
+the lines stored then follow how many bytes lie in the splits before, and what Spark's reader leaves out
+at both ends of a file.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def _within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         if not len(batch):
             continue
-        path, split, _, line = batch.columns
+        path, split, length, line = batch.columns
         size = pc.binary_length(line).to_numpy().astype(np.int64) + 1
         changes = pc.or_(pc.not_equal(path.slice(1), path.slice(0, len(path) - 1)), pc.not_equal(split.slice(1), split.slice(0, len(split) - 1)))
         new = np.append(last != (path[0].as_py(), split[0].as_py()), changes.to_numpy(zero_copy_only=False))
@@ -41,7 +42,7 @@ def _within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         at = upto - np.maximum.accumulate(np.where(new, upto, 0))
         at[~np.maximum.accumulate(new)] += reached
         last, reached = (path[-1].as_py(), split[-1].as_py()), int(at[-1] + size[-1])
-        yield pa.RecordBatch.from_arrays([path, split, pa.array(at), line], names=["path", "split", "at", "line"])
+        yield pa.RecordBatch.from_arrays([path, split, length, pa.array(at), line], names=["path", "split", "size", "at", "line"])
 
 
 def _relative(path: Column, prefix: str) -> Column:
@@ -83,6 +84,7 @@ def read_point_log_folder(spark: SparkSession, root: str, lf_terminated: bool =
     lines = text.select(
         _relative(F.col("_metadata.file_path"), prefix).alias("path"), F.col("_metadata.file_block_start").alias("split"), F.col("_metadata.file_size").alias("size"), F.col("value").alias("line")
     )
+    lines = materialized(lines.mapInArrow(_within_splits, "path string, split long, size long, at long, line string"), "log-lines")
     # per split: bytes of its lines with a line feed each; of a whole file that is its size, one more if the last line
     # has none, and three less if the reader took a byte-order mark from the first line
     splits = lines.groupBy("path", "split", "size").agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
@@ -94,7 +96,7 @@ def read_point_log_folder(spark: SparkSession, root: str, lf_terminated: bool =
     )
     measured = materialized(measured.withColumn("marked", F.col("rest") >= 2), "log-splits")
     moved = measured.where("before > 0 or marked").select("path", "split", "before", "marked")
-    placed = lines.mapInArrow(_within_splits, "path string, split long, at long, line string").join(moved, ["path", "split"], "left")
+    placed = lines.join(moved, ["path", "split"], "left")
     first = (F.col("at") == 0) & (F.coalesce("before", F.lit(0)) == 0)
     marked = F.coalesce("marked", F.lit(False))
     found = placed.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 
@@ -47,3 +48,12 @@ def test_offsets(spark, scratch, lf_terminated):
     finally:
         for k in settings:
             spark.conf.unset(k)
+
+
+def test_files_are_read_once(spark, scratch, capsys):
+    Path(scratch, "log").mkdir()
+    for i in range(5):
+        Path(scratch, "log", f"d{i}").write_bytes(b"a,1,2,3\nb")
+    lines = read_point_log_folder(spark, f"{scratch}/log")
+    lines.explain()
+    assert "FileScan text" not in capsys.readouterr().out and lines.count() == 10
