@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from strokeflow.functions.log_lines import parse_log_lines
 from strokeflow.functions.messages import PART_TYPE, stable_id, time_ordered
 from strokeflow.functions.time import hour_bucket, utc_day
+from strokeflow.operators.spread import spread_by
 from strokeflow.plans.strokes import set_aside_events_of, strokes_of
 from strokeflow.session import fresh_folder, materialized
 from strokeflow.sources.batches import finished_batches, read_batches, write_batch
@@ -31,6 +32,9 @@ from strokeflow.sources.tables import read_table
 DRAWINGS = f"drawing_id string, client_id bigint, stroke_seq bigint, parts {PART_TYPE}"
 POINTS = "drawing_id string, ms bigint, x int, y int, day date"
 
+#: Points whose pixels one task tells apart.
+PIXEL_ROWS = 1_000_000
+
 
 def captured_drawings_of(events: DataFrame) -> DataFrame:
     """Each finished stroke as a drawing; its id follows from the client and the press that began it."""
@@ -45,10 +49,18 @@ def captured_drawings_of(events: DataFrame) -> DataFrame:
 
 
 def hourly_activity_of(points: DataFrame) -> DataFrame:
-    """Per hour that holds a point: points, distinct pixels and centroid, and the drawings that started in it."""
+    """Per hour that holds a point: points, distinct pixels and centroid, and the drawings that started in it.
+
+    Points are reduced to the pixels of each hour first, in as many tasks as their number calls for.
+    """
     hour = hour_bucket("ms").alias("hour")
-    drawn = points.groupBy(hour).agg(
-        F.count(F.lit(1)).alias("n_points"), F.count_distinct("x", "y").alias("n_pixels"), F.avg("x").alias("x_avg"), F.avg("y").alias("y_avg")
+    dealt = spread_by(points.select(hour, "x", "y"), ["x"], points.count(), PIXEL_ROWS)
+    pixels = dealt.groupBy("hour", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    drawn = pixels.groupBy("hour").agg(
+        F.sum("n").alias("n_points"),
+        F.count(F.lit(1)).alias("n_pixels"),
+        (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("x_avg"),
+        (F.sum(F.col("y") * F.col("n")) / F.sum("n")).alias("y_avg"),
     )
     spans = points.groupBy("drawing_id").agg(F.min("ms").alias("ms"), F.max("ms").alias("end_ms"))
     started = spans.groupBy(hour).agg(F.count(F.lit(1)).alias("n_started"), F.avg(F.col("end_ms") - F.col("ms")).alias("avg_duration_ms"))

@@ -70,3 +70,12 @@ def test_failures_between_and_inside_steps(spark, data_dir, scratch, monkeypatch
 def test_no_events(spark, data_dir, scratch):
     events = spark.read.parquet(f"{data_dir}/odd/pointer_events.parquet").limit(0)
     assert C.capture_to_report_to(events, scratch).count() == 0
+
+
+def test_tasks_of_the_report_follow_the_points(spark, monkeypatch, capsys):
+    monkeypatch.setattr(C, "PIXEL_ROWS", 10)
+    points = spark.createDataFrame([(f"d{i % 7}", i * 60_000, i % 40, i % 9) for i in range(300)], "drawing_id string, ms long, x int, y int")
+    report = C.hourly_activity_of(points)
+    assert {tuple(r) for r in report.select("n_points", "n_pixels").collect()} == {(60, 60)}
+    report.explain()
+    assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
