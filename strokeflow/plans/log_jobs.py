@@ -26,8 +26,12 @@ from strokeflow.functions.time import event_time, hour_bucket, utc_day
 from strokeflow.operators.aggregates import fold_left_sum, map_plus_map, map_reduce_map
 from strokeflow.operators.ordered import running_totals
 from strokeflow.operators.rows import discard, filter_rows, map_to, neighbourhood, project
+from strokeflow.operators.spread import spread_by
 from strokeflow.sources.tables import read_table
 
+#: Lines that one task expands; Parquet keeps a dictionary of a megabyte at most.
+EXPANDED_LINES = 10_000
+
 
 def parse_once(lines: DataFrame) -> DataFrame:
     """One row per distinct line with its candidate fields and two flags:
@@ -61,8 +65,12 @@ def map_to_points_of(parsed: DataFrame) -> DataFrame:
 
 
 def flat_map_neighbourhood_of(parsed: DataFrame, radius: int = 5) -> DataFrame:
-    """Each valid line expanded to its (2r+1)^2 neighbourhood, keeping path, offset and line."""
-    return neighbourhood(_points(parsed, False).select("path", "byte_offset", "line", "x", "y"), radius)
+    """Each valid line expanded to its (2r+1)^2 neighbourhood, keeping path, offset and line.
+
+    A task expands few enough lines that a columnar file of its rows stores each text once.
+    """
+    lines = spread_by(_points(parsed, False).select("path", "byte_offset", "line", "x", "y"), ["path", "byte_offset"], parsed.count(), EXPANDED_LINES)
+    return neighbourhood(lines, radius)
 
 
 def flat_map_to_neighbourhood_of(parsed: DataFrame, radius: int = 5) -> DataFrame:

@@ -117,3 +117,9 @@ def test_times_that_no_timestamp_holds(spark):
     ]
     curated = L.curated_points_of(lines).selectExpr("ms", "time IS NULL", "day IS NULL").collect()
     assert {r[0]: (r[1], r[2]) for r in curated} == {1000: (False, False), far: (True, True), -far - 1: (True, True), far // 1000: (True, True)}
+
+
+def test_tasks_that_expand_lines_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(L, "EXPANDED_LINES", 5)
+    lines = L.flat_map_neighbourhood_of(L.parse_once(_lines(spark, [f"a,{i},{i},{i}" for i in range(100)])))
+    assert lines.rdd.getNumPartitions() == 20 and lines.count() == 12_100
