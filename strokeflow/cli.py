@@ -75,7 +75,7 @@ def run(spark: SparkSession, args) -> None:
         log_jobs.quarantined_lines_of(lines, check_ms=check_ms).write.mode("overwrite").parquet(quarantine)
     elif job == "drawing_time_stats":
         lines = _lines(spark, args)
-        write_text_lines(log_jobs.drawing_time_stats_of(lines).coalesce(1), args.output)
+        write_text_lines(log_jobs.drawing_time_stats_of(lines).coalesce(1), args.output, compression="none")
         log_jobs.quarantined_lines_of(lines).write.mode("overwrite").parquet(quarantine)
     elif job == "example_cascade":
         lines = _lines(spark, args)

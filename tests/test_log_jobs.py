@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -119,6 +120,13 @@ def test_times_that_no_timestamp_holds(spark):
     assert {r[0]: (r[1], r[2]) for r in curated} == {1000: (False, False), far: (True, True), -far - 1: (True, True), far // 1000: (True, True)}
 
 
+def test_expanded_lines_take_little_room(spark, scratch):
+    lines = _lines(spark, [f"drawing-{i},{i},{i},{i}" for i in range(500)])
+    C.run_cascade(lines, scratch)
+    written = sum(f.stat().st_size for f in Path(scratch, "log_flat_map_neighbourhood").iterdir())
+    assert written < 10 * 121 * len(range(500))
+
+
 def test_tasks_that_expand_lines_follow_their_number(spark, monkeypatch):
     monkeypatch.setattr(L, "EXPANDED_LINES", 5)
     lines = L.flat_map_neighbourhood_of(L.parse_once(_lines(spark, [f"a,{i},{i},{i}" for i in range(100)])))
