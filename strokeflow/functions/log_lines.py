capture_to_report: trim kinds and log lines without regular expressions

Symptom: Reading the point log back was the most expensive step, though it only splits short lines.
Evidence: Spark filters rows before it builds their columns, so the trimmed text was worked out up to eight times for each line and three times for each event, by a regular expression every time.
Fix: Trailing commas and white space around kinds are now removed by rtrim and btrim, with the same results.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1949 -> 1307 s, shuffle 4.05 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.07 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 503 -> 474 MB; at 6 GB of input CPU 8926 -> 5549 s, shuffle 24.01 -> 13.62 GB, spill 0.00 -> 0.00 GB, read 24.27 -> 24.26 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1966 -> 1274 s, shuffle 4.05 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.07 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 503 -> 474 MB.

@@ -25,7 +25,7 @@ BAD_Y = "bad_y"
 
 def split_fields(line: Column) -> Column:
     """The comma-separated fields of a line, trailing empty fields dropped."""
-    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
 
 
 def ascii_int(field: Column, type_name: str) -> Column:

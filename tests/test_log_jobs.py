@@ -6,7 +6,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from strokeflow.functions.log_lines import split_fields
 from strokeflow.plans import cascade as C
 from strokeflow.plans import log_jobs as L
 from tests.oracle import assert_same, duck
@@ -131,3 +133,11 @@ def test_tasks_that_expand_lines_follow_their_number(spark, monkeypatch):
     monkeypatch.setattr(L, "EXPANDED_LINES", 5)
     lines = L.flat_map_neighbourhood_of(L.parse_once(_lines(spark, [f"a,{i},{i},{i}" for i in range(100)])))
     assert lines.rdd.getNumPartitions() == 20 and lines.count() == 12_100
+
+
+def test_trailing_empty_fields(spark):
+    lines = {None: None, "": [""], ",,,": [""], "a,1,2,3,,": ["a", "1", "2", "3"], ",,a,, ,": ["", "", "a", "", " "], "a,\n,": ["a", "\n"], "é,": ["é"]}
+    df = spark.createDataFrame([(k,) for k in lines], "line string").select("line", split_fields(F.col("line")).alias("fields"))
+    assert {r["line"]: r["fields"] for r in df.collect()} == lines
+    # lines are filtered by their fields, which splits each of them several times
+    assert "regexp" not in df._jdf.queryExecution().optimizedPlan().toString()

@@ -6,7 +6,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from strokeflow.functions.pointer import normalized_kind
 from strokeflow.plans import strokes as S
 from tests import brute
 from tests.oracle import assert_same, duck
@@ -97,3 +99,11 @@ def test_curated_table_rerun_adds_nothing(spark, data_dir, scratch):
     assert again.count() == first == S.curated_events_of(events).count()
     assert again.select("client_id", "seq").distinct().count() == first
     assert spark.read.parquet(quarantine).count() == S.set_aside_events_of(events).count()
+
+
+def test_kinds_are_trimmed_of_ascii_white_space(spark):
+    kinds = [None, "", " \t\r\n\x0b\f", "\n Down\x0b\f", "u p ", "\xa0up", "up "]
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(kinds)], "i int, kind string").select("i", normalized_kind().alias("kind"))
+    assert [r["kind"] for r in sorted(df.collect())] == [None, "", "", "down", "u p", "\xa0up", "up "]
+    # events are filtered by their kind, which works it out several times for each
+    assert "regexp" not in df._jdf.queryExecution().optimizedPlan().toString()
