capture_to_report: shuffle only the events that are set aside

Symptom: Finding the few unusable events moved the whole event table through a shuffle.
Evidence: Copies were dropped first, which sorted and sent all 5.5 million events with all their columns to find 21,557 unusable ones.
Fix: Unusable events are picked first and copies dropped among them. Rows with the same client and number are copies, so the result is the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1949 -> 1307 s, shuffle 4.05 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.07 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 503 -> 474 MB; at 6 GB of input CPU 8926 -> 5549 s, shuffle 24.01 -> 13.62 GB, spill 0.00 -> 0.00 GB, read 24.27 -> 24.26 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1966 -> 1274 s, shuffle 4.05 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.07 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 503 -> 474 MB.

@@ -83,9 +83,12 @@ def curated_events_of(events: DataFrame) -> DataFrame:
 
 
 def set_aside_events_of(events: DataFrame) -> DataFrame:
-    """One row per unusable event, as stored, with the reason it was set aside."""
-    ev = events.dropDuplicates(["client_id", "seq"])
-    return ev.withColumn("reason", unusable_reason(normalized_kind("kind"))).where(F.col("reason").isNotNull())
+    """One row per unusable event, as stored, with the reason it was set aside.
+
+    Copies are dropped last, so only unusable events are shuffled.
+    """
+    bad = events.withColumn("reason", unusable_reason(normalized_kind("kind"))).where(F.col("reason").isNotNull())
+    return bad.dropDuplicates(["client_id", "seq"])
 
 
 def curate_pointer_events_to(events: DataFrame, table_path: str, quarantine_path: str) -> None:

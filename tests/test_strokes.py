@@ -101,6 +101,16 @@ def test_curated_table_rerun_adds_nothing(spark, data_dir, scratch):
     assert spark.read.parquet(quarantine).count() == S.set_aside_events_of(events).count()
 
 
+def test_set_aside_events_are_picked_before_copies_are_dropped(spark):
+    # Made-up events, two of them delivered twice.
+    rows = [(1, 1, " Up\t", 1), (1, 2, "wheel", 2), (1, 2, "wheel", 2), (1, 3, None, 3), (2, 3, "DOWN", None), (2, 3, "DOWN", None), (2, 4, "", 4)]
+    events = spark.createDataFrame(rows, "client_id long, seq long, kind string, x int").withColumn("y", F.lit(0))
+    bad = S.set_aside_events_of(events)
+    assert _rows(bad.select("client_id", "seq", "reason")) == [(1, 2, "unknown_kind"), (1, 3, "unknown_kind"), (2, 3, "missing_point"), (2, 4, "unknown_kind")]
+    plan = bad._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")  # the filter stands below, next to the input
+
+
 def test_kinds_are_trimmed_of_ascii_white_space(spark):
     kinds = [None, "", " \t\r\n\x0b\f", "\n Down\x0b\f", "u p ", "\xa0up", "up "]
     df = spark.createDataFrame([(i, k) for i, k in enumerate(kinds)], "i int, kind string").select("i", normalized_kind().alias("kind"))
