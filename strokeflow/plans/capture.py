capture_to_report: count the points while drawings are timed

Symptom: The hourly report read the point table three times.
Evidence: One pass only counted the points, to choose the number of tasks for the next one.
Fix: The pass that finds the start and end of each drawing also counts its points; its few hourly rows are stored and give the total.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1949 -> 1307 s, shuffle 4.05 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.07 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 503 -> 474 MB; at 6 GB of input CPU 8926 -> 5549 s, shuffle 24.01 -> 13.62 GB, spill 0.00 -> 0.00 GB, read 24.27 -> 24.26 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1966 -> 1274 s, shuffle 4.05 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.07 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 503 -> 474 MB.

@@ -52,9 +52,17 @@ def hourly_activity_of(points: DataFrame) -> DataFrame:
     """Per hour that holds a point: points, distinct pixels and centroid, and the drawings that started in it.
 
     Points are reduced to the pixels of each hour first, in as many tasks as their number calls for.
+    The pass that finds when drawings started also counts the points.
     """
-    hour = hour_bucket("ms").alias("hour")
-    dealt = spread_by(points.select(hour, "x", "y"), ["x"], points.count(), PIXEL_ROWS)
+    spans = points.groupBy("drawing_id").agg(F.min("ms").alias("ms"), F.max("ms").alias("end_ms"), F.count(F.lit(1)).alias("n"))
+    started = materialized(
+        spans.groupBy(hour_bucket("ms").alias("start_hour")).agg(
+            F.count(F.lit(1)).alias("n_started"), F.avg(F.col("end_ms") - F.col("ms")).alias("avg_duration_ms"), F.sum("n").alias("n")
+        ),
+        "started",
+    )
+    n_points = started.agg(F.sum("n")).first()[0] or 0
+    dealt = spread_by(points.select(hour_bucket("ms").alias("hour"), "x", "y"), ["x"], n_points, PIXEL_ROWS)
     pixels = dealt.groupBy("hour", "x", "y").agg(F.count(F.lit(1)).alias("n"))
     drawn = pixels.groupBy("hour").agg(
         F.sum("n").alias("n_points"),
@@ -62,10 +70,7 @@ def hourly_activity_of(points: DataFrame) -> DataFrame:
         (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("x_avg"),
         (F.sum(F.col("y") * F.col("n")) / F.sum("n")).alias("y_avg"),
     )
-    spans = points.groupBy("drawing_id").agg(F.min("ms").alias("ms"), F.max("ms").alias("end_ms"))
-    started = spans.groupBy(hour).agg(F.count(F.lit(1)).alias("n_started"), F.avg(F.col("end_ms") - F.col("ms")).alias("avg_duration_ms"))
-    started = started.withColumnRenamed("hour", "start_hour")
-    both = drawn.join(started, F.col("hour").eqNullSafe(F.col("start_hour")), "left").drop("start_hour")
+    both = drawn.join(started.drop("n"), F.col("hour").eqNullSafe(F.col("start_hour")), "left").drop("start_hour")
     return both.withColumn("n_started", F.coalesce("n_started", F.lit(0)))
 
 

@@ -79,3 +79,12 @@ def test_tasks_of_the_report_follow_the_points(spark, monkeypatch, capsys):
     assert {tuple(r) for r in report.select("n_points", "n_pixels").collect()} == {(60, 60)}
     report.explain()
     assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_points_are_counted_with_their_drawings(spark, monkeypatch):
+    # drawings without an id, and a time that no hour holds
+    rows = [("a", 0, 1, 1), ("a", HOUR, 1, 1), (None, 5, 2, 3), (None, 7, 4, 3), ("b", 2**63 - 1, 9, 9)]
+    points = spark.createDataFrame(rows, "drawing_id string, ms long, x int, y int")
+    monkeypatch.setattr(type(points), "count", lambda _: 1 / 0)
+    report = C.hourly_activity_of(points).selectExpr("unix_millis(hour)", "n_points", "n_pixels", "n_started", "avg_duration_ms").collect()
+    assert sorted(map(tuple, report), key=str) == [(0, 3, 3, 2, (HOUR + 2) / 2), (HOUR, 1, 1, 0, None), (None, 1, 1, 1, 0.0)]
