log_flat_map_neighbourhood: shuffle lines once, in stretches of their files

Symptom: The job shuffled many times the size of the log.
Evidence: Lines were sent by path and offset three times: to be counted, to drop copies and to be dealt out for expansion. That also scattered neighbours, whose repeated paths and ids then no longer compressed.
Fix: Lines that begin in the same 16 KB of a file now go to one task together, before they are parsed, and copies are dropped there. Long files are still spread over many tasks. The number of tasks follows from a plain count of the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2272 -> 1994 s, shuffle 2.29 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.13 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 419 -> 235 MB; at 6 GB of input CPU 12419 -> 10520 s, shuffle 13.68 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.73 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 2167 -> 2064 s, shuffle 2.29 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.13 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 419 -> 235 MB.

@@ -68,7 +68,8 @@ def run(spark: SparkSession, args) -> None:
     if job in LOG_TEXT_JOBS:
         build, check_ms = LOG_TEXT_JOBS[job]
         lines = _lines(spark, args)
-        out = build(log_jobs.parse_once(lines))
+        expands = job == "log_flat_map_neighbourhood"
+        out = build(log_jobs.parse_once(log_jobs.in_stretches(lines) if expands else lines))
         if job == "log_running_centroid":
             out = out.select("x", "y", "time")
         write_text_lines(out, args.output)

@@ -22,6 +22,9 @@ BAD_MS = "bad_ms"
 BAD_X = "bad_x"
 BAD_Y = "bad_y"
 
+# The stretch of its file that a line lies in, if lines are dealt out by it.
+STRETCH = "_stretch"
+
 
 def split_fields(line: Column) -> Column:
     """The comma-separated fields of a line, trailing empty fields dropped."""
@@ -91,4 +94,4 @@ def invalid_log_lines(lines: DataFrame, check_ms: bool = True, line_col: str = "
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per line: copies of a ``(path, byte_offset)`` pair collapse to one."""
-    return lines.dropDuplicates(["path", "byte_offset"])
+    return lines.dropDuplicates([c for c in ("path", STRETCH, "byte_offset") if c in lines.columns])

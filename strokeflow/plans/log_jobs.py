@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strokeflow.functions.arith import trunc_div
-from strokeflow.functions.log_lines import distinct_lines, invalid_log_lines, parse_log_lines, with_log_fields
+from strokeflow.functions.log_lines import STRETCH, distinct_lines, invalid_log_lines, parse_log_lines, with_log_fields
 from strokeflow.functions.time import event_time, hour_bucket, utc_day
 from strokeflow.operators.aggregates import fold_left_sum, map_plus_map, map_reduce_map
 from strokeflow.operators.ordered import running_totals
@@ -32,6 +32,19 @@ from strokeflow.sources.tables import read_table
 #: Lines that one task expands; Parquet keeps a dictionary of a megabyte at most.
 EXPANDED_LINES = 10_000
 
+#: Lines that begin in the same 2^14 bytes of a file are dealt out together.
+STRETCH_BITS = 14
+
+
+def in_stretches(lines: DataFrame) -> DataFrame:
+    """Lines dealt out for expansion in short stretches of their files.
+
+    Neighbours share their path and most of their text, so they take little room in a
+    shuffle or a file when they stay together. A long file is still spread over many tasks.
+    """
+    stretched = lines.withColumn(STRETCH, F.shiftright("byte_offset", STRETCH_BITS))
+    return spread_by(stretched, ["path", STRETCH], lines.count(), EXPANDED_LINES)
+
 
 def parse_once(lines: DataFrame) -> DataFrame:
     """One row per distinct line with its candidate fields and two flags:
@@ -68,9 +81,10 @@ def flat_map_neighbourhood_of(parsed: DataFrame, radius: int = 5) -> DataFrame:
     """Each valid line expanded to its (2r+1)^2 neighbourhood, keeping path, offset and line.
 
     A task expands few enough lines that a columnar file of its rows stores each text once.
+    Lines that went through :func:`in_stretches` before they were parsed are not shuffled again.
     """
-    lines = spread_by(_points(parsed, False).select("path", "byte_offset", "line", "x", "y"), ["path", "byte_offset"], parsed.count(), EXPANDED_LINES)
-    return neighbourhood(lines, radius)
+    lines = parsed if STRETCH in parsed.columns else in_stretches(parsed)
+    return neighbourhood(_points(lines, False).select("path", "byte_offset", "line", "x", "y"), radius)
 
 
 def flat_map_to_neighbourhood_of(parsed: DataFrame, radius: int = 5) -> DataFrame:
@@ -224,7 +238,7 @@ def log_map_to_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_flat_map_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flat_map_neighbourhood_of(parse_once(_lines(spark, tables_dir)))
+    return flat_map_neighbourhood_of(parse_once(in_stretches(_lines(spark, tables_dir))))
 
 
 def log_flat_map_to_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,3 +141,17 @@ def test_trailing_empty_fields(spark):
     assert {r["line"]: r["fields"] for r in df.collect()} == lines
     # lines are filtered by their fields, which splits each of them several times
     assert "regexp" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_are_shuffled_once_before_they_are_expanded(spark, scratch, monkeypatch):
+    monkeypatch.setattr(L, "EXPANDED_LINES", 50)
+    # Made-up lines: one long file, some lines twice, one malformed, one without an offset.
+    rows = [("long", i * 200, f"a,{i},{i},{-i}") for i in range(1000)]
+    rows += rows[::10] + [("short", 0, "b,1,2"), ("short", 6, "b,1,2,3"), ("short", None, "b,1,5,6"), (None, 0, "c,1,7,8")]
+    spark.createDataFrame(rows, "path string, byte_offset long, line string").write.parquet(f"{scratch}/log_lines.parquet")
+    got = L.log_flat_map_neighbourhood(spark, scratch)
+    assert got.columns == ["path", "byte_offset", "line", "x", "y"]
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sum(n > 0 for n in got.rdd.mapPartitions(lambda p: [sum(1 for _ in p)]).collect()) > 5
+    centres = got.groupBy("path", "byte_offset", "line").agg(F.count("*"), F.avg("x"), F.avg("y")).collect()
+    assert {tuple(r) for r in centres} == {(p, o, t, 121, float(t.split(",")[2]), float(t.split(",")[3])) for p, o, t in rows if t != "b,1,2"}
