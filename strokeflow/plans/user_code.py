@@ -60,19 +60,24 @@ def udf_filter_even_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- A user one-to-many function -------------------------------------------------
 
 
+def _spread(values: pd.Series, offsets: np.ndarray) -> np.ndarray:
+    """Each value plus each of the offsets; only the extremes need a range check."""
+    centres = values.to_numpy(dtype="int64")
+    if len(centres):
+        _checked_int32(np.array([centres.min() + offsets.min(), centres.max() + offsets.max()]))
+    return np.add.outer(centres.astype("int32"), offsets.astype("int32")).ravel()
+
+
 def neighbourhood_rows(batch: pd.DataFrame, radius: int = 5) -> pd.DataFrame:
     """Each point of the batch repeated over the (2r+1)^2 offsets of a square brush."""
-    side = np.arange(-radius, radius + 1, dtype="int64")
-    dx = np.repeat(side, len(side))
-    dy = np.tile(side, len(side))
-    n = len(batch)
-    cells = len(dx)
+    side = np.arange(-radius, radius + 1)
     return pd.DataFrame(
         {
-            "seq": np.repeat(batch["seq"].to_numpy(dtype="int64"), cells),
-            "x": _checked_int32(np.repeat(batch["x"].to_numpy(dtype="int64"), cells) + np.tile(dx, n)),
-            "y": _checked_int32(np.repeat(batch["y"].to_numpy(dtype="int64"), cells) + np.tile(dy, n)),
-        }
+            "seq": np.repeat(batch["seq"].to_numpy(dtype="int64"), len(side) ** 2),
+            "x": _spread(batch["x"], np.repeat(side, len(side))),
+            "y": _spread(batch["y"], np.tile(side, len(side))),
+        },
+        copy=False,
     )
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import pandas as pd
 import pytest
 
 from strokeflow.plans import user_code as U
@@ -93,3 +95,24 @@ def test_merge_goes_on_over_batches(spark):
         assert "FlatMapGroups" not in merged._jdf.queryExecution().toString()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_neighbourhood_rows_take_little_beside_their_result():
+    batch = pd.DataFrame({"seq": range(10_000), "x": range(10_000), "y": range(10_000)})
+    tracemalloc.start()
+    try:
+        rows = U.neighbourhood_rows(batch)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(rows) == 1_210_000 and most < 1.5 * rows.memory_usage(index=False).sum()
+
+
+def test_neighbourhood_rows_at_the_edges():
+    point = lambda x, y: pd.DataFrame({"seq": [7, 7], "x": [x, 0], "y": [y, 0]})  # the same number twice
+    rows = U.neighbourhood_rows(point(2**31 - 6, 5 - 2**31))
+    assert rows["x"].max() == 2**31 - 1 and rows["y"].min() == -(2**31) and len(rows) == 242
+    for x, y in ((2**31 - 5, 0), (0, 4 - 2**31), (float("nan"), 0)):
+        with pytest.raises(ValueError, match="32-bit"):
+            U.neighbourhood_rows(point(x, y))
+    assert list(U.neighbourhood_rows(point(0, 0)[:0]).dtypes) == ["int64", "int32", "int32"]
